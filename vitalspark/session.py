@@ -50,17 +50,16 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not fall back to a
-    folder that only one machine can see.
+    When the session names none, the folder ``_vitalspark`` under the SQL
+    warehouse (which a cluster keeps on shared storage) is used and set as
+    the session's checkpoint folder, never a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by the "
-            "cluster before running jobs that write stage tables")
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_vitalspark"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
