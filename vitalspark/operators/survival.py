@@ -284,14 +284,14 @@ def concordance(df: DataFrame, time: str, event: str, score: Column | str) -> Da
     # Every row lands in node (level, rank >> level) of each level; level -1 is the whole set.
     level_ids = F.array(*[F.lit(x) for x in range(-1, levels + 1)])
     data = rows.withColumn("lvl", F.explode(level_ids)).withColumn(
-        "node", F.when(F.col("lvl") < 0, F.lit(0)).otherwise(F.shiftright("rank", F.col("lvl"))))
+        "node", F.when(F.col("lvl") < 0, F.lit(0)).otherwise(F.expr("shiftright(rank, lvl)")))
     data_counts = data.groupBy("lvl", "node", "t").agg(
         F.count(F.lit(1)).alias("c"), F.sum("d").alias("c_event"))
     # Each event's queries: below (nodes tiling ranks < mine), same (my rank), all.
     events = rows.where(F.col("d") == 1).withColumn("qid", F.monotonically_increasing_id())
     below = (events.withColumn("lvl", F.explode(F.array(*[F.lit(x) for x in range(0, levels + 1)])))
-             .where(F.shiftright("rank", F.col("lvl")).bitwiseAND(1) == 1)
-             .withColumn("node", F.shiftright("rank", F.col("lvl")) - 1)
+             .where(F.expr("shiftright(rank, lvl) & 1") == 1)
+             .withColumn("node", F.expr("shiftright(rank, lvl) - 1"))
              .withColumn("kind", F.lit("below")))
     same = events.withColumn("lvl", F.lit(0)).withColumn("node", F.col("rank")).withColumn("kind", F.lit("same"))
     total = events.withColumn("lvl", F.lit(-1)).withColumn("node", F.lit(0).cast("long")) \
