@@ -18,15 +18,21 @@ predictors still share one aggregate.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.distributions import Z975, chi_square_sf, normal_two_sided
 
+# Task functions of this module travel with their code, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHI2_95 = 3.841458820694124  # 0.95 quantile of chi-square with 1 df
 MAX_ITER = 50
 SEPARATION_ETA = 30.0
@@ -147,30 +153,68 @@ def _explode_sids(z: DataFrame, sid_group: dict[int, str]) -> DataFrame:
 
 def _logit_sums(z: DataFrame, p: int, sid_betas: dict[int, np.ndarray], sid_group: dict[int, str],
                 intercept: bool = True) -> dict[int, tuple[float, np.ndarray, np.ndarray, float]]:
-    """For each search id: log-likelihood, gradient, information and max |eta|, in one aggregate."""
-    rows = _explode_sids(z, sid_group)
-    eta = _eta_expr(sid_betas, p, intercept)
-    rows = rows.withColumn("_eta", eta)
-    mu = 1.0 / (1.0 + F.exp(-F.col("_eta")))
-    softplus = F.greatest(F.col("_eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("_eta"))))
-    rows = rows.select("_sid", "_y", "_eta", *[f"z{i}" for i in range(p)],
-                       (F.col("_y") * F.col("_eta") - softplus).alias("_ll"),
-                       (F.col("_y") - mu).alias("_r"), (mu * (1.0 - mu)).alias("_w"))
-    cols = (["_one"] if intercept else []) + [f"z{i}" for i in range(p)]
-    rows = rows.withColumn("_one", F.lit(1.0))
-    q = len(cols)
-    aggs = [F.sum("_ll").alias("ll"), F.max(F.abs("_eta")).alias("maxeta")]
-    aggs += [F.sum(F.col("_r") * F.col(c)).alias(f"g{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(F.col("_w") * F.col(cols[i]) * F.col(cols[j])).alias(f"h{i}_{j}")
-             for i, j in _sym_index(q)]
-    out = {}
-    for r in rows.groupBy("_sid").agg(*aggs).collect():
-        g = np.array([r[f"g{i}"] for i in range(q)], dtype=float)
-        h = np.zeros((q, q))
-        for i, j in _sym_index(q):
-            h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        out[int(r["_sid"])] = (float(r["ll"]), g, h, float(r["maxeta"] or 0.0))
-    return out
+    """For each search id: log-likelihood, gradient, information and max |eta|.
+
+    One pass over the partitions: each task turns its Arrow batches into
+    numpy blocks and returns one row of partial sums per search id, so the
+    driver adds #partitions x #searches small rows.
+    """
+    cols = ["_g", "_y"] + [f"z{i}" for i in range(p)]
+    groups = {int(k): v for k, v in sid_group.items()}
+    betas = {int(k): np.asarray(v, float) for k, v in sid_betas.items()}
+
+    def part(batches):
+        import numpy as np
+        import pandas as pd
+        acc = {}
+        for pdf in batches:
+            x = pdf[cols[2:]].to_numpy(dtype=float)
+            if intercept:
+                x = np.column_stack([np.ones(len(pdf)), x])
+            y = pdf["_y"].to_numpy(dtype=float)
+            g = pdf["_g"].to_numpy()
+            for sid, b in betas.items():
+                m = g == groups[sid]
+                if not m.any():
+                    continue
+                xs, ys = x[m], y[m]
+                eta = xs @ b
+                mu = 1.0 / (1.0 + np.exp(-eta))
+                ll = float(np.sum(ys * eta - np.logaddexp(0.0, eta)))
+                grad = xs.T @ (ys - mu)
+                info = (xs * (mu * (1.0 - mu))[:, None]).T @ xs
+                prev = acc.get(sid)
+                top = float(np.max(np.abs(eta)))
+                if prev is None:
+                    acc[sid] = [ll, grad, info, top]
+                else:
+                    prev[0] += ll
+                    prev[1] = prev[1] + grad
+                    prev[2] = prev[2] + info
+                    prev[3] = max(prev[3], top)
+        if not acc:
+            return
+        yield pd.DataFrame({"sid": list(acc), "ll": [v[0] for v in acc.values()],
+                            "g": [v[1].tolist() for v in acc.values()],
+                            "h": [v[2].ravel().tolist() for v in acc.values()],
+                            "maxeta": [v[3] for v in acc.values()]})
+
+    schema = "sid long, ll double, g array<double>, h array<double>, maxeta double"
+    q = p + (1 if intercept else 0)
+    out: dict[int, list] = {}
+    for r in z.select(*cols).mapInPandas(part, schema).collect():
+        sid = int(r["sid"])
+        g = np.array(r["g"], float)
+        h = np.array(r["h"], float).reshape(q, q)
+        if sid in out:
+            o = out[sid]
+            o[0] += r["ll"]
+            o[1] = o[1] + g
+            o[2] = o[2] + h
+            o[3] = max(o[3], r["maxeta"])
+        else:
+            out[sid] = [float(r["ll"]), g, h, float(r["maxeta"])]
+    return {k: (v[0], v[1], v[2], v[3]) for k, v in out.items()}
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> np.ndarray | None:
@@ -355,48 +399,107 @@ def wald_rows(fit: Fit) -> list[dict]:
 
 # -- zero-truncated negative binomial ---------------------------------------------------
 
-def _nb_terms(y: Column, eta: Column, a: Column):
-    """Row log-likelihood and derivatives in eta and log k of a zero-truncated NB."""
-    k = F.exp(a)
-    mu = F.exp(eta)
-    log_k_mu = F.log(k + mu)
-    yi = y.cast("int")
-    gam = F.aggregate(F.sequence(F.lit(0), yi - 1), F.lit(0.0),
-                      lambda acc, i: acc + F.log(k + i.cast("double")))
-    dgam = F.aggregate(F.sequence(F.lit(0), yi - 1), F.lit(0.0),
-                       lambda acc, i: acc + 1.0 / (k + i.cast("double")))
-    lfact = F.aggregate(F.sequence(F.lit(1), yi), F.lit(0.0),
-                        lambda acc, i: acc + F.log(i.cast("double")))
-    log_p0 = k * (F.log(k) - log_k_mu)
-    p0 = F.exp(log_p0)
-    odds0 = p0 / (1.0 - p0)
-    ll = gam - lfact + log_p0 + y * (eta - log_k_mu) - F.log1p(-p0)
+def _nb_block(y: np.ndarray, x: np.ndarray, theta: np.ndarray) -> tuple[float, np.ndarray]:
+    """Log-likelihood and gradient of a zero-truncated NB over one block of rows.
+
+    The gamma terms are finite sums over the integer counts, read from
+    running sums up to the largest count of the block.
+    """
+    b, a = theta[:-1], theta[-1]
+    k = float(np.exp(a))
+    eta = x @ b
+    mu = np.exp(eta)
+    yi = y.astype(np.int64)
+    top = int(yi.max()) if len(yi) else 0
+    steps = np.arange(top, dtype=float)
+    gam = np.concatenate([[0.0], np.cumsum(np.log(k + steps))])[yi]
+    dgam = np.concatenate([[0.0], np.cumsum(1.0 / (k + steps))])[yi]
+    lfact = np.concatenate([[0.0], np.cumsum(np.log(steps + 1.0))])[yi]
+    log_km = np.log(k + mu)
+    log_p0 = k * (np.log(k) - log_km)
+    not_p0 = -np.expm1(log_p0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        odds0 = np.exp(log_p0) / not_p0
+        ll = float(np.sum(gam - lfact + log_p0 + y * (eta - log_km) - np.log(not_p0)))
     d_eta = y - (k + y) * mu / (k + mu) - odds0 * k * mu / (k + mu)
-    dlogp0_dk = F.log(k) + 1.0 - log_k_mu - k / (k + mu)
-    d_k = dgam + F.log(k) + 1.0 - log_k_mu - (k + y) / (k + mu) + odds0 * dlogp0_dk
-    return ll, d_eta, k * d_k
-
-
-def _nb_sums(z: DataFrame, p: int, sid_params: dict[int, np.ndarray], sid_group: dict[int, str]):
-    rows = _explode_sids(z, sid_group)
-    eta = _eta_expr({s: v[:-1] for s, v in sid_params.items()}, p, True)
-    a = None
-    for s, v in sid_params.items():
-        a = F.when(F.col("_sid") == s, F.lit(float(v[-1]))) if a is None else \
-            a.when(F.col("_sid") == s, F.lit(float(v[-1])))
-    rows = rows.withColumn("_eta", eta).withColumn("_a", a)
-    ll, d_eta, d_a = _nb_terms(F.col("_y"), F.col("_eta"), F.col("_a"))
-    rows = rows.select("_sid", *[f"z{i}" for i in range(p)], ll.alias("_ll"),
-                       d_eta.alias("_de"), d_a.alias("_da"))
-    aggs = [F.sum("_ll").alias("ll"), F.sum("_de").alias("g0")]
-    aggs += [F.sum(F.col("_de") * F.col(f"z{i}")).alias(f"g{i + 1}") for i in range(p)]
-    aggs += [F.sum("_da").alias(f"g{p + 1}")]
-    out = {}
-    for r in rows.groupBy("_sid").agg(*aggs).collect():
-        out[int(r["_sid"])] = (float(r["ll"]), np.array([r[f"g{i}"] for i in range(p + 2)], float))
+    dlogp0 = np.log(k) + 1.0 - log_km - k / (k + mu)
+    d_k = dgam + np.log(k) + 1.0 - log_km - (k + y) / (k + mu) + odds0 * dlogp0
+    grad = np.concatenate([x.T @ d_eta, [float(np.sum(k * d_k))]])
+    return ll, grad
+
+
+def _nb_sums(z: DataFrame, p: int, thetas: dict[str, np.ndarray], h: float):
+    """Per model: log-likelihood, gradient and finite-difference Hessian at its theta.
+
+    One pass over the partitions; each task evaluates its rows at the point
+    and at the 2P perturbed points and returns partial sums.
+    """
+    cols = ["_g", "_y"] + [f"z{i}" for i in range(p)]
+    points = {g: np.asarray(t, float) for g, t in thetas.items()}
+    block = _nb_block
+
+    def part(batches):
+        import numpy as np
+        import pandas as pd
+        acc = {}
+        for pdf in batches:
+            x = np.column_stack([np.ones(len(pdf)), pdf[cols[2:]].to_numpy(dtype=float)])
+            y = pdf["_y"].to_numpy(dtype=float)
+            g = pdf["_g"].to_numpy()
+            for name, t in points.items():
+                m = g == name
+                if not m.any():
+                    continue
+                xs, ys = x[m], y[m]
+                ll, grad = block(ys, xs, t)
+                n = len(t)
+                hess = np.zeros((n, n))
+                for i in range(n):
+                    e = np.zeros(n)
+                    e[i] = h
+                    hess[:, i] = (block(ys, xs, t + e)[1] - block(ys, xs, t - e)[1]) / (2 * h)
+                prev = acc.get(name)
+                if prev is None:
+                    acc[name] = [ll, grad, hess]
+                else:
+                    prev[0] += ll
+                    prev[1] = prev[1] + grad
+                    prev[2] = prev[2] + hess
+        if not acc:
+            return
+        yield pd.DataFrame({"g": list(acc), "ll": [v[0] for v in acc.values()],
+                            "grad": [v[1].tolist() for v in acc.values()],
+                            "hess": [v[2].ravel().tolist() for v in acc.values()]})
+
+    schema = "g string, ll double, grad array<double>, hess array<double>"
+    P = p + 2
+    out: dict[str, list] = {}
+    for r in z.select(*cols).mapInPandas(part, schema).collect():
+        ll = float(r["ll"]) if r["ll"] is not None and math.isfinite(r["ll"]) else -math.inf
+        grad = np.array(r["grad"], float)
+        hess = np.array(r["hess"], float).reshape(P, P)
+        if r["g"] in out:
+            o = out[r["g"]]
+            o[0] += ll
+            o[1] = o[1] + grad
+            o[2] = o[2] + hess
+        else:
+            out[r["g"]] = [ll, grad, hess]
     return out
 
 
+def _ascent_step(hess: np.ndarray, grad: np.ndarray) -> np.ndarray | None:
+    """Newton step on -hess made positive definite (eigenvalues floored), so it always climbs."""
+    if not np.all(np.isfinite(hess)) or not np.all(np.isfinite(grad)):
+        return None
+    w, v = np.linalg.eigh(-hess)
+    top = np.max(np.abs(w))
+    if top == 0:
+        return None
+    w = np.maximum(np.abs(w), 1e-8 * top)
+    return v @ ((v.T @ grad) / w)
+
+
 def fit_truncated_negbin(design: DataFrame, terms: Sequence[str], max_iter: int = MAX_ITER,
                          tol: float = 1e-10, h: float = 1e-5) -> dict[str, Fit]:
     """Zero-truncated negative binomial with log link and one dispersion per model.
@@ -424,53 +527,41 @@ def fit_truncated_negbin(design: DataFrame, terms: Sequence[str], max_iter: int
         t[0] = math.log(max(m - 0.5, 0.5))
         t[-1] = math.log(min(max(k0, 0.05), 1e3))
         theta[g] = t
-    prev_ll = {g: -math.inf for g in groups}
-    prev = {g: None for g in groups}
+    # Per model: the last accepted point, its Newton direction and the trial step length.
+    acc: dict[str, tuple | None] = {g: None for g in groups}
+    direction: dict[str, np.ndarray] = {}
+    step_len = {g: 1.0 for g in groups}
     done: dict[str, tuple] = {}
-    for _ in range(max_iter * 2):
+    for _ in range(max_iter * 4):
         active = [g for g in groups if g not in done]
         if not active:
             break
-        sid_params, sid_group, index = {}, {}, {}
-        sid = 0
-        for g in active:
-            for e in range(2 * P + 1):
-                vec = theta[g].copy()
-                if e > 0:
-                    i = (e - 1) % P
-                    vec[i] += h if e <= P else -h
-                sid_params[sid], sid_group[sid], index[sid] = vec, g, e
-                sid += 1
-        res = _nb_sums(z, p, sid_params, sid_group)
-        by_group: dict[str, dict[int, tuple]] = {}
-        for s, v in res.items():
-            by_group.setdefault(sid_group[s], {})[index[s]] = v
+        res = _nb_sums(z, p, {g: theta[g] for g in active}, h)
         for g in active:
-            vals = by_group[g]
-            ll, grad = vals[0]
-            hess = np.zeros((P, P))
-            for i in range(P):
-                hess[:, i] = (vals[1 + i][1] - vals[1 + P + i][1]) / (2 * h)
+            ll, grad, hess = res.get(g, (-math.inf, np.full(P, np.nan), np.full((P, P), np.nan)))
             hess = (hess + hess.T) / 2.0
-            if not math.isfinite(ll):
-                if prev[g] is None:
-                    done[g] = ("bad start", None, None, ll)
+            base = acc[g]
+            if base is not None and not (math.isfinite(ll) and ll >= base[1] - 1e-9 * (abs(base[1]) + 1)):
+                step_len[g] /= 2.0
+                if step_len[g] < 1e-10:
+                    done[g] = ("stalled", None, None, base[1])
                 else:
-                    theta[g] = (theta[g] + prev[g]) / 2.0
+                    theta[g] = base[0] + step_len[g] * direction[g]
                 continue
-            if prev[g] is not None and ll < prev_ll[g] - 1e-9 * (abs(prev_ll[g]) + 1):
-                theta[g] = (theta[g] + prev[g]) / 2.0
+            if base is None and not math.isfinite(ll):
+                done[g] = ("bad start", None, None, ll)
                 continue
-            if prev[g] is not None and abs(ll - prev_ll[g]) < tol * (abs(ll) + 0.1):
+            if base is not None and abs(ll - base[1]) < tol * (abs(ll) + 0.1):
                 done[g] = ("ok", theta[g].copy(), hess, ll)
                 continue
-            step = _solve(-hess, grad)
+            acc[g] = (theta[g].copy(), ll)
+            step = _ascent_step(hess, grad)
             if step is None:
                 done[g] = ("singular", None, None, ll)
                 continue
-            step = np.clip(step, -5.0, 5.0)
-            prev[g], prev_ll[g] = theta[g].copy(), ll
-            theta[g] = theta[g] + step
+            direction[g] = np.clip(step, -5.0, 5.0)
+            step_len[g] = 1.0
+            theta[g] = theta[g] + direction[g]
     fits = {}
     for g in groups:
         n, m, s, _ = scales[g]

@@ -8,15 +8,21 @@ each and return only O(p^2) sums to the driver.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.distributions import Z975, chi_square_p, chi_square_sf, normal_two_sided
 from vitalspark.operators.models import Fit, _scales, _solve, _standardize, _sym_index, _to_original
-from vitalspark.operators.windows import running_sums
+from vitalspark.operators.windows import bucket_column, running_sums
+
+# Task functions of this module travel with their code, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _times(df: DataFrame, time: str, event: str, strata: str | None) -> DataFrame:
@@ -127,46 +133,82 @@ def log_rank(df: DataFrame, time: str, event: str, strata: str, levels: Sequence
 
 
 def _cox_sums(z: DataFrame, p: int, beta: np.ndarray):
-    """Efron partial log-likelihood, score and information at ``beta`` in one job."""
+    """Efron partial log-likelihood, score and information at ``beta``.
+
+    Spark sums r, r x and r x x' (r = exp(x'b)) per distinct time, over all
+    rows and over events. Times are cut into range buckets (``_tb``); the
+    bucket totals give each bucket the sums of all later times, and one task
+    per bucket finishes the reverse running sums and Efron's terms with
+    numpy. For d tied events the Efron sums over j = 0..d-1 reduce to a few
+    scalar sums, so a heavy tie costs O(d) numbers, not O(d p^2).
+    """
     lin = F.lit(0.0)
     for i in range(p):
         lin = lin + F.lit(float(beta[i])) * F.col(f"z{i}")
     rows = z.withColumn("_eta", lin).withColumn("_r", F.exp("_eta"))
     pairs = _sym_index(p)
     r, ev = F.col("_r"), F.col("_y") == 1
+    s1 = [f"s1_{i}" for i in range(p)]
+    s2 = [f"s2_{i}_{j}" for i, j in pairs]
+    e1 = [f"e1_{i}" for i in range(p)]
+    e2 = [f"e2_{i}_{j}" for i, j in pairs]
+    xs = [f"x_{i}" for i in range(p)]
     aggs = [F.sum("_r").alias("s0"), F.sum(F.when(ev, 1).otherwise(0)).alias("d"),
             F.sum(F.when(ev, r).otherwise(0.0)).alias("e0"),
             F.sum(F.when(ev, F.col("_eta")).otherwise(0.0)).alias("eta_ev")]
-    aggs += [F.sum(r * F.col(f"z{i}")).alias(f"s1_{i}") for i in range(p)]
-    aggs += [F.sum(F.when(ev, r * F.col(f"z{i}")).otherwise(0.0)).alias(f"e1_{i}") for i in range(p)]
-    aggs += [F.sum(F.when(ev, F.col(f"z{i}")).otherwise(0.0)).alias(f"x_{i}") for i in range(p)]
+    aggs += [F.sum(r * F.col(f"z{i}")).alias(s1[i]) for i in range(p)]
+    aggs += [F.sum(F.when(ev, r * F.col(f"z{i}")).otherwise(0.0)).alias(e1[i]) for i in range(p)]
+    aggs += [F.sum(F.when(ev, F.col(f"z{i}")).otherwise(0.0)).alias(xs[i]) for i in range(p)]
     aggs += [F.sum(r * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"s2_{i}_{j}") for i, j in pairs]
     aggs += [F.sum(F.when(ev, r * F.col(f"z{i}") * F.col(f"z{j}")).otherwise(0.0)).alias(f"e2_{i}_{j}")
              for i, j in pairs]
-    per_time = rows.groupBy("time").agg(*aggs)
-    risk_cols = ["s0"] + [f"s1_{i}" for i in range(p)] + [f"s2_{i}_{j}" for i, j in pairs]
-    runs = running_sums(per_time, [], "time", risk_cols)
-    ev_times = runs.where(F.col("d") > 0).withColumn(
-        "_l", F.explode(F.sequence(F.lit(0), F.col("d") - 1)))
-    frac = F.col("_l").cast("double") / F.col("d").cast("double")
-    den = F.col("s0_from") - frac * F.col("e0")
-    m1 = [(F.col(f"s1_{i}_from") - frac * F.col(f"e1_{i}")) / den for i in range(p)]
-    terms = ev_times.select(
-        F.log(den).alias("_logden"), *[m.alias(f"m1_{i}") for i, m in enumerate(m1)],
-        *[((F.col(f"s2_{i}_{j}_from") - frac * F.col(f"e2_{i}_{j}")) / den).alias(f"m2_{i}_{j}")
-          for i, j in pairs])
-    tot = terms.agg(F.sum("_logden").alias("logden"),
-                    *[F.sum(f"m1_{i}").alias(f"m1_{i}") for i in range(p)],
-                    *[F.sum(F.col(f"m2_{i}_{j}") - F.col(f"m1_{i}") * F.col(f"m1_{j}")).alias(f"info_{i}_{j}")
-                      for i, j in pairs]).first()
-    base = per_time.agg(F.sum("eta_ev").alias("eta_ev"),
-                        *[F.sum(f"x_{i}").alias(f"x_{i}") for i in range(p)]).first()
-    ll = float(base["eta_ev"] or 0.0) - float(tot["logden"] or 0.0)
-    grad = np.array([float(base[f"x_{i}"] or 0.0) - float(tot[f"m1_{i}"] or 0.0) for i in range(p)])
-    info = np.zeros((p, p))
-    for i, j in pairs:
-        info[i, j] = info[j, i] = float(tot[f"info_{i}_{j}"] or 0.0)
-    return ll, grad, info
+    per_time = rows.groupBy("_tb", "time").agg(*aggs).persist()
+    risk = ["s0", *s1, *s2]
+    # One row per bucket (a fixed number of them).
+    totals = {int(t["_tb"]): np.array([t[c] for c in risk], float)
+              for t in per_time.groupBy("_tb").agg(*[F.sum(c).alias(c) for c in risk]).collect()}
+    offsets = {}
+    later = np.zeros(len(risk))
+    for b in sorted(totals, reverse=True):
+        offsets[b] = later.copy()
+        later = later + totals[b]
+    iu = np.triu_indices(p)
+
+    def bucket(pdf):
+        import numpy as np
+        import pandas as pd
+        pdf = pdf.sort_values("time", ascending=False)
+        run = np.cumsum(pdf[risk].to_numpy(dtype=float), axis=0) + offsets[int(pdf["_tb"].iloc[0])]
+        d = pdf["d"].to_numpy().astype(np.int64)
+        e = pdf[["e0", *e1, *e2]].to_numpy(dtype=float)
+        ll = float(pdf["eta_ev"].sum())
+        grad = pdf[xs].to_numpy(dtype=float).sum(axis=0)
+        info = np.zeros((p, p))
+
+        def full(v):
+            m = np.zeros((p, p))
+            m[iu] = v
+            return m + np.triu(m, 1).T
+
+        for k in np.nonzero(d > 0)[0]:
+            f = np.arange(d[k], dtype=float) / d[k]
+            r0, r1, r2 = run[k, 0], run[k, 1:1 + p], full(run[k, 1 + p:])
+            q0, q1, q2 = e[k, 0], e[k, 1:1 + p], full(e[k, 1 + p:])
+            den = r0 - f * q0
+            a, b_, c = np.sum(1 / den), np.sum(f / den), np.sum(1 / den ** 2)
+            bf, cf = np.sum(f / den ** 2), np.sum(f * f / den ** 2)
+            ll -= float(np.sum(np.log(den)))
+            grad = grad - (r1 * a - q1 * b_)
+            info += r2 * a - q2 * b_ - (np.outer(r1, r1) * c - (np.outer(r1, q1) + np.outer(q1, r1)) * bf
+                                        + np.outer(q1, q1) * cf)
+        return pd.DataFrame({"ll": [ll], "g": [grad.tolist()], "h": [info.ravel().tolist()]})
+
+    parts = per_time.groupBy("_tb").applyInPandas(bucket, "ll double, g array<double>, h array<double>").collect()
+    per_time.unpersist()
+    ll = sum(float(x["ll"]) for x in parts)
+    grad = sum(np.array(x["g"], float) for x in parts)
+    info = sum(np.array(x["h"], float).reshape(p, p) for x in parts)
+    return ll, np.asarray(grad), np.asarray(info)
 
 
 def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
@@ -195,7 +237,9 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
     n, m, s, ybar = scales["cox"]
     fit.n = n
     fit.extra["n_event"] = int(round(ybar * n))
-    z = _standardize(design, p, scales).persist()
+    z = _standardize(design, p, scales)
+    # Risk-set buckets depend on the times only, so they are fixed once per fit.
+    z = z.withColumn("_tb", bucket_column(z.select("time").distinct(), [], "time")).persist()
     beta = np.zeros(p)
     ll0, g0, i0 = _cox_sums(z, p, beta)
     score = None

@@ -11,26 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 
 
-def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS, suffix_cum: str = "_cum",
-                 suffix_from: str = "_from") -> DataFrame:
-    """Add, per row, the sum of each value over rows of its group with order <= this row
-    (``<value>_cum``) and with order >= this row (``<value>_from``).
+def bucket_column(df: DataFrame, groups: Sequence[str], order: str,
+                  buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Range-bucket id of ``order`` per group, from approximate quantiles.
 
-    ``df`` must be unique on (groups, order): aggregate to distinct order
-    values first. ``groups`` may be empty.
+    Bounds are buckets - 1 numbers per group, and the groups are declared
+    strata, so they come to the driver and return as literals. Equal order
+    values always share a bucket.
     """
     groups = list(groups)
     probs = [i / buckets for i in range(1, buckets)]
     q = F.percentile_approx(order, probs, 10_000).alias("_bounds")
-    # Bounds are buckets - 1 numbers per group, and the groups are declared
-    # strata, so they come to the driver and return as literals.
     rows = (df.groupBy(*groups).agg(q) if groups else df.agg(q)).collect()
     bucket_of = None
     for r in rows:
@@ -45,7 +42,25 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Seque
         for g in groups:
             match = match & F.col(g).eqNullSafe(F.lit(r[g]))
         bucket_of = F.when(match, n_below) if bucket_of is None else bucket_of.when(match, n_below)
-    b = df.withColumn("_bucket", bucket_of if bucket_of is not None else F.lit(0))
+    return bucket_of if bucket_of is not None else F.lit(0)
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
+                 buckets: int = DEFAULT_BUCKETS, suffix_cum: str = "_cum",
+                 suffix_from: str = "_from", bucket: str | None = None) -> DataFrame:
+    """Add, per row, the sum of each value over rows of its group with order <= this row
+    (``<value>_cum``) and with order >= this row (``<value>_from``).
+
+    ``df`` must be unique on (groups, order): aggregate to distinct order
+    values first. ``groups`` may be empty. ``bucket`` names a column that
+    already holds ``bucket_column`` ids, which saves the quantile pass when
+    the same order values are summed repeatedly.
+    """
+    groups = list(groups)
+    if bucket is None:
+        b = df.withColumn("_bucket", bucket_column(df, groups, order, buckets))
+    else:
+        b = df.withColumn("_bucket", F.col(bucket))
     totals = b.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     wb = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     wg = Window.partitionBy(*groups)

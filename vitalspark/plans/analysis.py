@@ -26,8 +26,9 @@ MODEL_TERMS = [K.EXPOSURE_TERM, *K.COVARIATES]
 
 def analysis_frame(spark: SparkSession, base: str) -> DataFrame:
     """The stored analysis frame of one job run."""
-    s = Study(spark, base)
-    return materialize(s.analysis_frame, f"{work_folder(spark, 'analysis_frame')}/frame")
+    folder = work_folder(spark, "analysis_frame")
+    s = Study(spark, base, stage_root=folder)
+    return materialize(s.analysis_frame, f"{folder}/frame")
 
 
 # -- profiles -------------------------------------------------------------------------
@@ -62,7 +63,7 @@ def variable_histograms(spark: SparkSession, base: str) -> DataFrame:
 
 def exposure_histogram_by_arm(spark: SparkSession, base: str) -> DataFrame:
     """Seventy-five equal-width bins of the exposure, edges shared, counts split by arm."""
-    e = Study(spark, base).exposure_cohort
+    e = Study(spark, base, stage_root=work_folder(spark, "exposure_histogram_by_arm")).exposure_cohort
     h = profile.histogram(e, ["twavg_po2"], bins=75, by="hypero2")
     # Every bin of every study arm is present, also for an arm with no stays.
     grid = h.select("bin", "lo", "hi").distinct() \

@@ -83,14 +83,14 @@ def sepsis_gas_panels(spark: SparkSession, base: str) -> DataFrame:
 
 def first_po2_ties(spark: SparkSession, base: str) -> DataFrame:
     """Earliest non-missing pO2 of each eligible septic stay, every panel tied at that time kept."""
-    p = Study(spark, base).sepsis_gas_panels.select("icustay_id", "charttime", "po2")
+    p = staged_study(spark, base, "first_po2_ties").sepsis_gas_panels.select("icustay_id", "charttime", "po2")
     return temporal.first_observation(p, "icustay_id", "charttime", "po2") \
         .select("icustay_id", "charttime", "po2")
 
 
 def po2_series_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per eligible septic stay: first pO2 and first-day and whole-series mean, min and max."""
-    return Study(spark, base).po2_summary
+    return staged_study(spark, base, "po2_series_summary").po2_summary
 
 
 def exclusion_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +100,7 @@ def exclusion_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def shock_cohort_export(spark: SparkSession, base: str) -> DataFrame:
     """Septic-shock stays of eligible patients minus excluded subjects; both cohort files are written."""
-    s = Study(spark, base)
+    s = staged_study(spark, base, "shock_cohort_export")
     out = work_folder(spark, "shock_cohort_export")
     write_csv(s.septic_cohort, f"{out}/cohort_sepsis_csv", na="")
     write_csv(s.shock_cohort, f"{out}/cohort_shock_csv", na="NA")
@@ -111,7 +111,7 @@ def shock_cohort_export(spark: SparkSession, base: str) -> DataFrame:
 
 def source_label_template(spark: SparkSession, base: str) -> DataFrame:
     """Annotation sheet: one row per septic-shock stay with nine empty source columns, by subject."""
-    s = Study(spark, base)
+    s = staged_study(spark, base, "source_label_template")
     shock = s.septic_cohort.where(F.col("flag_shock") == 1)
     sheet = shock.select("subject_id", "icustay_id", "hadm_id",
                          *[F.lit(None).cast("int").alias(c) for c in SOURCE_FLAGS])
@@ -122,12 +122,12 @@ def source_label_template(spark: SparkSession, base: str) -> DataFrame:
 
 def twa_po2_all_stays(spark: SparkSession, base: str) -> DataFrame:
     """Time-weighted first-day arterial pO2 of every stay (the window is not closed at 24 h)."""
-    return Study(spark, base).twa_po2(tail="drop")
+    return staged_study(spark, base, "twa_po2_all_stays").twa_po2(tail="drop")
 
 
 def twa_po2_closed_window(spark: SparkSession, base: str) -> DataFrame:
     """Time-weighted first-day pO2 with the window closed at 24 h by the next reading."""
-    return Study(spark, base).twa_po2(tail="close")
+    return staged_study(spark, base, "twa_po2_closed_window").twa_po2(tail="close")
 
 
 def exposure_cohort(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +136,7 @@ def exposure_cohort(spark: SparkSession, base: str) -> DataFrame:
     The typed frame is saved twice, with all arms and without the hypoxic
     arm, with ordered levels (baseline ``normo``) stored beside the data.
     """
-    s = Study(spark, base)
+    s = staged_study(spark, base, "exposure_cohort")
     out = work_folder(spark, "exposure_cohort")
     levels = {"hypero2": K.ARM_LEVELS, "admission_group": ["Elective", "Emergency/Urgent"]}
     snapshot(s.exposure_all_arms, levels, f"{out}/exposure_all_arms")
@@ -146,10 +146,10 @@ def exposure_cohort(spark: SparkSession, base: str) -> DataFrame:
 
 def attrition_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Stays left after each cumulative selection criterion, then the two arm sizes."""
-    s = Study(spark, base)
+    s = staged_study(spark, base, "attrition_funnel")
     arms = s.exposure_all_arms.select("icustay_id", "hypero2")
     excluded = s.excluded_ids.withColumn("_excluded", F.lit(True))
-    f = (s.flags.join(arms, "icustay_id", "left")
+    f = (s.staged_flags.join(arms, "icustay_id", "left")
          .join(excluded, "subject_id", "left"))
     criteria = eligibility_criteria() + [
         ("sepsis", F.col("flag_sepsis") == 1),

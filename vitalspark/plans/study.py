@@ -255,6 +255,11 @@ class Study:
         })
         return f
 
+    @cached_property
+    def staged_flags(self) -> DataFrame:
+        """The flags as a stored stage: every later selection step starts from it."""
+        return self._stage(self.flags, "cohort_flags")
+
     @cached_property
     def cohort_flags(self) -> DataFrame:
         return self.flags.select("icustay_id", F.col("flag_include").cast("int"),
@@ -265,7 +270,7 @@ class Study:
     @cached_property
     def septic_stays(self) -> DataFrame:
         """Eligible septic stays with their shock flag."""
-        return self.flags.where((F.col("flag_include") == 1) & (F.col("flag_sepsis") == 1)) \
+        return self.staged_flags.where((F.col("flag_include") == 1) & (F.col("flag_sepsis") == 1)) \
             .select("icustay_id", "flag_shock")
 
     @cached_property
