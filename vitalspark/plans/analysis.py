@@ -233,7 +233,10 @@ def adjusted_odds_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _exp(v):
-    return None if v is None else math.exp(v)
+    """exp of an estimate or limit; NULL beyond the double range (a limit that does not exist)."""
+    if v is None or not math.isfinite(v) or v > 709.0:
+        return None
+    return math.exp(v)
 
 
 def predicted_risk(spark: SparkSession, base: str) -> DataFrame:
