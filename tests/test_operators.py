@@ -199,7 +199,7 @@ def test_running_sums_match_plain_cumsum(spark):
     rows = [(g, float(i), rnd.randint(0, 5)) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t double, v int")
     from vitalspark.operators.windows import running_sums
-    got = {(r["g"], r["t"]): (r["v_cum"], r["v_from"]) for r in running_sums(df, ["g"], "t", ["v"], buckets=7).collect()}
+    got = {(r["g"], r["t"]): (r["v_cum"], r["v_from"]) for r in running_sums(df, ["g"], "t", ["v"], buckets=7, rows_per_bucket=50).collect()}
     for g in ("a", "b"):
         vals = [v for gg, _, v in rows if gg == g]
         total = sum(vals)

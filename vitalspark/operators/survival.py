@@ -142,26 +142,43 @@ def _cox_sums(z: DataFrame, p: int, beta: np.ndarray):
     numpy. For d tied events the Efron sums over j = 0..d-1 reduce to a few
     scalar sums, so a heavy tie costs O(d) numbers, not O(d p^2).
     """
-    lin = F.lit(0.0)
-    for i in range(p):
-        lin = lin + F.lit(float(beta[i])) * F.col(f"z{i}")
-    rows = z.withColumn("_eta", lin).withColumn("_r", F.exp("_eta"))
     pairs = _sym_index(p)
-    r, ev = F.col("_r"), F.col("_y") == 1
     s1 = [f"s1_{i}" for i in range(p)]
     s2 = [f"s2_{i}_{j}" for i, j in pairs]
     e1 = [f"e1_{i}" for i in range(p)]
     e2 = [f"e2_{i}_{j}" for i, j in pairs]
     xs = [f"x_{i}" for i in range(p)]
-    aggs = [F.sum("_r").alias("s0"), F.sum(F.when(ev, 1).otherwise(0)).alias("d"),
-            F.sum(F.when(ev, r).otherwise(0.0)).alias("e0"),
-            F.sum(F.when(ev, F.col("_eta")).otherwise(0.0)).alias("eta_ev")]
-    aggs += [F.sum(r * F.col(f"z{i}")).alias(s1[i]) for i in range(p)]
-    aggs += [F.sum(F.when(ev, r * F.col(f"z{i}")).otherwise(0.0)).alias(e1[i]) for i in range(p)]
-    aggs += [F.sum(F.when(ev, F.col(f"z{i}")).otherwise(0.0)).alias(xs[i]) for i in range(p)]
-    aggs += [F.sum(r * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"s2_{i}_{j}") for i, j in pairs]
-    aggs += [F.sum(F.when(ev, r * F.col(f"z{i}") * F.col(f"z{j}")).otherwise(0.0)).alias(f"e2_{i}_{j}")
-             for i, j in pairs]
+    sums = ["s0", "d", "e0", "eta_ev", *s1, *e1, *xs, *s2, *e2]
+    zc = [f"z{i}" for i in range(p)]
+    b = np.asarray(beta, float)
+    ii, jj = np.array([i for i, _ in pairs]), np.array([j for _, j in pairs])
+
+    def products(batches):
+        # Per-row products at this beta, pre-summed per time within the task;
+        # the Spark aggregate after it is then the same plain sum every step.
+        import numpy as np
+        import pandas as pd
+        for pdf in batches:
+            x = pdf[zc].to_numpy(dtype=float)
+            eta = x @ b
+            r = np.exp(eta)
+            ev = (pdf["_y"].to_numpy(dtype=float) == 1).astype(float)
+            rx = r[:, None] * x
+            rxx = rx[:, ii] * x[:, jj]
+            cols = {"_tb": pdf["_tb"].to_numpy(), "time": pdf["time"].to_numpy(dtype=float),
+                    "s0": r, "d": ev, "e0": r * ev, "eta_ev": eta * ev}
+            for i in range(p):
+                cols[s1[i]] = rx[:, i]
+                cols[e1[i]] = rx[:, i] * ev
+                cols[xs[i]] = x[:, i] * ev
+            for k in range(len(s2)):
+                cols[s2[k]] = rxx[:, k]
+                cols[e2[k]] = rxx[:, k] * ev
+            yield pd.DataFrame(cols).groupby(["_tb", "time"], as_index=False).sum()
+
+    schema = "_tb int, time double, " + ", ".join(f"{c} double" for c in sums)
+    rows = z.select("_tb", "time", "_y", *zc).mapInPandas(products, schema)
+    aggs = [F.sum(c).alias(c) for c in sums]
     per_time = rows.groupBy("_tb", "time").agg(*aggs).persist()
     risk = ["s0", *s1, *s2]
     # One row per bucket (a fixed number of them).
@@ -179,7 +196,7 @@ def _cox_sums(z: DataFrame, p: int, beta: np.ndarray):
         import pandas as pd
         pdf = pdf.sort_values("time", ascending=False)
         run = np.cumsum(pdf[risk].to_numpy(dtype=float), axis=0) + offsets[int(pdf["_tb"].iloc[0])]
-        d = pdf["d"].to_numpy().astype(np.int64)
+        d = np.rint(pdf["d"].to_numpy(dtype=float)).astype(np.int64)
         e = pdf[["e0", *e1, *e2]].to_numpy(dtype=float)
         ll = float(pdf["eta_ev"].sum())
         grad = pdf[xs].to_numpy(dtype=float).sum(axis=0)
@@ -239,7 +256,10 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
     fit.extra["n_event"] = int(round(ybar * n))
     z = _standardize(design, p, scales)
     # Risk-set buckets depend on the times only, so they are fixed once per fit.
-    z = z.withColumn("_tb", bucket_column(z.select("time").distinct(), [], "time")).persist()
+    times = z.select("time").distinct()
+    # About 5,000 distinct times per bucket task, between 1 and 256 buckets.
+    n_buckets = max(1, min(256, times.count() // 5000))
+    z = z.withColumn("_tb", bucket_column(times, [], "time", buckets=n_buckets)).persist()
     beta = np.zeros(p)
     ll0, g0, i0 = _cox_sums(z, p, beta)
     score = None

@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 5000
 
 
 def bucket_column(df: DataFrame, groups: Sequence[str], order: str,
-                  buckets: int = DEFAULT_BUCKETS) -> Column:
+                  buckets: int = 64) -> Column:
     """Range-bucket id of ``order`` per group, from approximate quantiles.
 
     Bounds are buckets - 1 numbers per group, and the groups are declared
@@ -47,7 +48,8 @@ def bucket_column(df: DataFrame, groups: Sequence[str], order: str,
 
 def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
                  buckets: int = DEFAULT_BUCKETS, suffix_cum: str = "_cum",
-                 suffix_from: str = "_from", bucket: str | None = None) -> DataFrame:
+                 suffix_from: str = "_from", bucket: str | None = None,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add, per row, the sum of each value over rows of its group with order <= this row
     (``<value>_cum``) and with order >= this row (``<value>_from``).
 
@@ -58,7 +60,10 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Seque
     """
     groups = list(groups)
     if bucket is None:
-        b = df.withColumn("_bucket", bucket_column(df, groups, order, buckets))
+        # One set of bounds for all groups: any order-preserving cut is exact,
+        # and it keeps the bucket expression small however many groups exist.
+        n_buckets = max(1, min(buckets, df.count() // rows_per_bucket))
+        b = df.withColumn("_bucket", bucket_column(df, [], order, n_buckets))
     else:
         b = df.withColumn("_bucket", F.col(bucket))
     totals = b.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
