@@ -221,3 +221,40 @@ def test_chi_square_of_larger_table(spark):
     col = {c: sum(o for (_, cc), o in obs.items() if cc == c) for c in "ab"}
     x2 = sum((o - row[l] * col[c] / n) ** 2 / (row[l] * col[c] / n) for (l, c), o in obs.items())
     assert math.isclose(r["statistic"], x2) and r["df"] == 2
+
+
+def test_display_cells(spark):
+    from vitalspark.functions.format import count_percent, estimate_interval, median_quartiles
+    df = spark.createDataFrame([(2.25, 0.9943, 5.0915, 20, 10.0), (None, None, None, None, None)],
+                               "e double, lo double, hi double, n long, pct double")
+    got = df.select(estimate_interval(F.col("e"), F.col("lo"), F.col("hi")).alias("a"),
+                    count_percent(F.col("n"), F.col("pct")).alias("b"),
+                    median_quartiles(F.col("e"), F.col("lo"), F.col("hi")).alias("c")).collect()
+    assert (got[0]["a"], got[0]["b"], got[0]["c"]) == ("2.25 [0.99-5.09]", "20 (10.0)", "2.25 [0.99, 5.09]")
+    assert (got[1]["a"], got[1]["b"], got[1]["c"]) == (None, None, None)
+
+
+def test_widen_crosstab_and_factors(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0), (2, "a", 5.0)],
+                               "k int, name string, v double")
+    wide = {r["k"]: (r["a"], r["b"]) for r in reshape.widen(df, ["k"], "name", "v", ["a", "b"]).collect()}
+    assert wide == {1: (1.0, 2.0), 2: (5.0, None)}
+    ct = {(r["k"], r["name"]): r["n"] for r in
+          reshape.crosstab(df, "k", "name", [1, 2, 3], ["a", "b"]).collect()}
+    assert ct == {(1, "a"): 1, (1, "b"): 1, (2, "a"): 2, (2, "b"): 0, (3, "a"): 0, (3, "b"): 0}
+    enc = derive.encode_factors(df, "name", ["a", "b"]).select("name_b").collect()
+    assert [r[0] for r in enc] == [0, 1, 0, 0]
+    thr = derive.threshold_flags(df, "v", [2, 4], "above_").orderBy("v").collect()
+    assert [(r["above_2"], r["above_4"]) for r in thr] == [(0, 0), (0, 0), (1, 0), (1, 1)]
+
+
+def test_recode_complete_cases_and_top_k(spark):
+    df = spark.createDataFrame([("EMERGENCY", 1.0), ("URGENT", float("nan")), ("NEWBORN", None),
+                                ("ELECTIVE", 2.0)], "t string, x double")
+    mapping = {"EMERGENCY": "Emergency/Urgent", "URGENT": "Emergency/Urgent", "ELECTIVE": "Elective"}
+    got = [r["g"] for r in derive.recode_levels(df, "t", mapping, out="g").collect()]
+    assert got == ["Emergency/Urgent", "Emergency/Urgent", "NEWBORN", "Elective"]
+    assert derive.complete_cases(df, ["x"]).count() == 2
+    codes = spark.createDataFrame([("b", 3), ("a", 3), (None, 3), ("c", 1)], "code string, n long")
+    top = reshape.top_k(codes, [F.col("n").desc(), F.col("code").asc_nulls_last()], 3).orderBy("rank").collect()
+    assert [(r["rank"], r["code"]) for r in top] == [(1, "a"), (2, "b"), (3, None)]
