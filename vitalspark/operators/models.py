@@ -304,8 +304,8 @@ def fit_logistic(design: DataFrame, terms: Sequence[str], intercept: bool = True
                     fit.extra["beta_z"] = b
                     fit.extra["cov_z"] = cov_z
                     fit.extra["scale"] = (m, s)
+        fit.extra["design"] = z
         fits[g] = fit
-    fits["__design__"] = z  # type: ignore[assignment]
     return fits
 
 
@@ -320,7 +320,10 @@ def profile_limits(fits: dict, terms: Sequence[str], which: Sequence[int] | None
     All searches of all models advance in one aggregate per step. Limits
     that do not exist (the likelihood never falls that far) are None.
     """
-    z = fits["__design__"]
+    designs = [f.extra["design"] for f in fits.values() if "design" in f.extra]
+    if not designs:
+        return {}
+    z = designs[0]
     p = len(terms)
     q = p + (1 if intercept else 0)
     cols = list(which) if which is not None else list(range(q))
@@ -329,7 +332,7 @@ def profile_limits(fits: dict, terms: Sequence[str], which: Sequence[int] | None
     target: dict[int, float] = {}
     sid = 0
     for g, fit in fits.items():
-        if g == "__design__" or not fit.ok:
+        if not fit.ok:
             continue
         bz, cz = fit.extra["beta_z"], fit.extra["cov_z"]
         for j in cols:
