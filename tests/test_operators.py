@@ -258,3 +258,26 @@ def test_recode_complete_cases_and_top_k(spark):
     codes = spark.createDataFrame([("b", 3), ("a", 3), (None, 3), ("c", 1)], "code string, n long")
     top = reshape.top_k(codes, [F.col("n").desc(), F.col("code").asc_nulls_last()], 3).orderBy("rank").collect()
     assert [(r["rank"], r["code"]) for r in top] == [(1, "a"), (2, "b"), (3, None)]
+
+
+def test_shares_and_melt(spark):
+    counts = spark.createDataFrame([("a", "x", 1), ("a", "y", 3), ("b", "x", 2)], "g string, lv string, n long")
+    got = {(r["g"], r["lv"]): r["pct"] for r in reshape.share_within_group(counts, "g").collect()}
+    assert got == {("a", "x"): 25.0, ("a", "y"): 75.0, ("b", "x"): 100.0}
+    wide = spark.createDataFrame([(1, 2, 3.5)], "id long, a int, b double")
+    long = {r["variable"]: r["value"] for r in reshape.melt(wide, ["id"], ["a", "b"]).collect()}
+    assert long == {"a": 2.0, "b": 3.5}
+
+
+def test_csv_round_trip_and_snapshot_levels(spark, tmp_path):
+    from pyspark.sql import types as T
+    from vitalspark.sources.files import load_snapshot, read_csv, snapshot, snapshot_levels, write_csv
+    df = spark.createDataFrame([(1, "normo", None), (2, "hyper", 1.5)], "id long, arm string, x double")
+    path = write_csv(df, str(tmp_path / "csv"), na="NA")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("arm", T.StringType()),
+                           T.StructField("x", T.DoubleType())])
+    back = sorted(map(tuple, read_csv(spark, path, schema).collect()))
+    assert back == [(1, "normo", None), (2, "hyper", 1.5)]
+    snap = snapshot(df, {"arm": ["normo", "hypo", "hyper"]}, str(tmp_path / "snap"))
+    assert snapshot_levels(load_snapshot(spark, str(tmp_path / "snap"))) == {"arm": ["normo", "hypo", "hyper"]}
+    assert snap.count() == 2
