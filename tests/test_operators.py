@@ -281,3 +281,15 @@ def test_csv_round_trip_and_snapshot_levels(spark, tmp_path):
     snap = snapshot(df, {"arm": ["normo", "hypo", "hyper"]}, str(tmp_path / "snap"))
     assert snapshot_levels(load_snapshot(spark, str(tmp_path / "snap"))) == {"arm": ["normo", "hypo", "hyper"]}
     assert snap.count() == 2
+
+
+def test_lab_ingest_resumes_without_duplicates(spark, sf0001, tmp_path):
+    from vitalspark.sources.ingest import ingest_lab_results
+    from vitalspark.sources.tables import table_path
+    src = table_path(sf0001, "labevents")
+    table, quarantine = str(tmp_path / "labs"), str(tmp_path / "quarantine")
+    first = ingest_lab_results(spark, src, table, quarantine).count()
+    again = ingest_lab_results(spark, src, table, quarantine)
+    assert again.count() == first
+    assert again.select("row_id").distinct().count() == first
+    assert again.where(F.isnan("valuenum")).count() == 0
