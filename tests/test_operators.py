@@ -293,3 +293,21 @@ def test_lab_ingest_resumes_without_duplicates(spark, sf0001, tmp_path):
     assert again.count() == first
     assert again.select("row_id").distinct().count() == first
     assert again.where(F.isnan("valuenum")).count() == 0
+
+
+def test_keyed_upsert_merges_and_deletes(spark, tmp_path):
+    from vitalspark.streaming.upsert import bucket_of, create_table, read_table, upsert
+    path = str(tmp_path / "t")
+    create_table(spark.createDataFrame([(i, i) for i in range(100)], "k long, v long"), path, ["k"])
+    upsert(spark, path, spark.createDataFrame([(5, 500), (200, 2)], "k long, v long"), ["k"], combine={"v": "max"})
+    upsert(spark, path, spark.createDataFrame([(6, 1)], "k long, v long"), ["k"], combine={"v": "max"},
+           deletes=spark.createDataFrame([(7,)], "k long"))
+    t = {r["k"]: r["v"] for r in read_table(spark, path).collect()}
+    assert len(t) == 100 and t[5] == 500 and t[6] == 6 and t[200] == 2 and 7 not in t
+    # Deleting every key of one bucket empties it.
+    keys = spark.createDataFrame([(i,) for i in range(201)], "k long")
+    victims = keys.where(bucket_of(["k"], 16) == 3)
+    upsert(spark, path, spark.createDataFrame([(999, 9)], "k long, v long"), ["k"], deletes=victims)
+    left = read_table(spark, path)
+    assert left.join(victims, "k", "left_semi").count() == 0
+    assert left.where("k = 999").count() == 1

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+DELETED = "_deleted"
 DEFAULT_BUCKETS = 16
 
 
@@ -40,13 +41,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    """The live rows of a keyed table (deleted keys are kept as marked rows and left out here)."""
+    return spark.read.parquet(path).where(~F.col(DELETED)).drop(BUCKET, DELETED)
 
 
 def create_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a keyed table from scratch, replacing any earlier one."""
-    (df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    (df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(keys, buckets))
+     .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -78,7 +80,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     value_cols = [c for c in updates.columns if c not in keys]
     # Each side's values under their own names, so no column is resolved
     # through a join alias.
-    cur = current.select(*keys, BUCKET, *[F.col(c).alias(f"_c_{c}") for c in value_cols])
+    cur = current.select(*keys, BUCKET, F.col(DELETED).alias("_c_deleted"),
+                         *[F.col(c).alias(f"_c_{c}") for c in value_cols])
     new = up.select(*keys, BUCKET, F.lit(True).alias("_in_update"),
                     *[F.col(c).alias(f"_u_{c}") for c in value_cols])
     j = cur.join(new, on=keys + [BUCKET], how="full")
@@ -92,13 +95,18 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
             cols.append(F.least(uc, cc).alias(c))
         else:
             cols.append(F.when(updated, uc).otherwise(cc).alias(c))
-    merged = j.select(*cols, F.col(BUCKET))
+    deleted = F.when(updated, F.lit(False)).otherwise(F.coalesce(F.col("_c_deleted"), F.lit(False)))
+    merged = j.select(*cols, deleted.alias(DELETED), F.col(BUCKET))
     if deletes is not None:
-        merged = merged.join(deletes.select(*keys), on=keys, how="left_anti")
+        # Deleted keys stay as marked rows, so a bucket never becomes empty and
+        # its rewrite always replaces the old files.
+        gone = deletes.select(*keys).distinct().withColumn("_gone", F.lit(True))
+        merged = merged.join(gone, on=keys, how="left").withColumn(
+            DELETED, F.col(DELETED) | F.coalesce(F.col("_gone"), F.lit(False))).drop("_gone")
     staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.select(*updates.columns, BUCKET).write.mode("overwrite")
+    (staged.select(*updates.columns, DELETED, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     _remove(spark, staging)
     return len(changed)
