@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import exact, license_scan, line_rules, packing, secret_scan, sharding, simhash, word_bpe
+from vitalspark.llm import (
+    cotraining, exact, license_scan, line_rules, packing, passages, secret_scan, sharding, simhash, word_bpe)
 from vitalspark.llm.common import documents
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -77,3 +78,20 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return packing.pack(documents(spark, base), tokenizer_file("byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that share passages of 50 words or more with others, and where."""
+    found = passages.shared_passages(documents(spark, base))
+    span = F.concat_ws(":", F.col("start").cast("string"), F.col("end").cast("string"))
+    return found.groupBy(F.col("id").alias("doc_id")).agg(
+        F.count("*").alias("n_passages"), F.sum(F.col("end") - F.col("start")).alias("repeated_words"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", span.alias("span")))),
+                                 lambda s: s["span"]), ",").alias("passages"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The chance that each document is of good quality, learnt from the ``labels`` table."""
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    return cotraining.score_quality(documents(spark, base), labels).withColumnRenamed("id", "doc_id").withColumn(
+        "kept", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
