@@ -168,8 +168,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                  ["after", "before", "doc", "id", "place"])
 
     kept = staged(texts.select("doc", "text").mapInArrow(places, "doc long, place long, gram long"), "passage_places")
-    repeated = (kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-                .where("a != b").select("gram"))
+    # Written first, so that the join below deals both sides anew and can split a common n-gram.
+    repeated = staged(kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                      .where("a != b").select("gram"), "passage_grams")
     live = kept.join(repeated, "gram", "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places"))
     suffixes = staged(texts.join(live, "doc").select("doc", "id", "text", "places").mapInArrow(contexts, _SUFFIX),
                       "passage_suffixes")
