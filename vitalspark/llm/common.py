@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +20,32 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def recorded(folders: list[str]) -> Iterator[None]:
+    """Note the folders of all stage tables that are written inside the block."""
+    _recorders.append(folders)
+    try:
+        yield
+    finally:
+        _recorders.pop()
+
+
+def remove_stages(spark: SparkSession, folders: list[str]) -> None:
+    """Delete stage tables noted by ``recorded``, once nothing reads them any more, and forget them."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
     path = work_folder(spark, name)
+    for folders in _recorders:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
