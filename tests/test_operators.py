@@ -6,9 +6,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.functions.distributions import chi_square_sf
+from vitalspark.functions.distributions import chi_square_sf, f_sf
 from vitalspark.operators import compare, derive, joins, profile, reshape, survival, temporal
+from vitalspark.operators.windows import running_sums
 from vitalspark.plans.study import exposure_arm, suspected_infection
+from vitalspark.streaming.upsert import create_table, read_table, upsert
 
 T0 = dt.datetime(2150, 1, 1, 0, 0, 0)
 
@@ -199,7 +201,7 @@ def test_running_sums_match_plain_cumsum(spark):
     rows = [(g, float(i), rnd.randint(0, 5)) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t double, v int")
     from vitalspark.operators.windows import running_sums
-    got = {(r["g"], r["t"]): (r["v_cum"], r["v_from"]) for r in running_sums(df, ["g"], "t", ["v"], buckets=7, rows_per_bucket=50).collect()}
+    got = {(r["g"], r["t"]): (r["v_cum"], r["v_from"]) for r in running_sums(df, ["g"], "t", ["v"], buckets=7).collect()}
     for g in ("a", "b"):
         vals = [v for gg, _, v in rows if gg == g]
         total = sum(vals)
@@ -311,3 +313,34 @@ def test_keyed_upsert_merges_and_deletes(spark, tmp_path):
     left = read_table(spark, path)
     assert left.join(victims, "k", "left_semi").count() == 0
     assert left.where("k = 999").count() == 1
+
+
+def test_tail_probabilities_match_published_tables():
+    # Upper 5 % and 1 % points of chi-square and F, from the usual printed tables.
+    for x, df, p in ((3.841459, 1, 0.05), (18.307038, 10, 0.05), (135.806723, 100, 0.01), (0.003932, 1, 0.95)):
+        assert chi_square_sf(x, df) == pytest.approx(p, rel=1e-4)
+    for f, a, b, p in ((4.964603, 1, 10, 0.05), (3.325835, 5, 10, 0.05), (1.391720, 100, 100, 0.05), (0.2, 1, 10, 0.664279)):
+        assert f_sf(f, a, b) == pytest.approx(p, rel=1e-4)
+
+
+def test_running_sums_do_not_depend_on_the_number_of_buckets(spark):
+    df = spark.createDataFrame([(i % 2, i * 0.5, i % 7) for i in range(900)], "g int, t double, v int")
+    one, many = (running_sums(df, ["g"], "t", ["v"], buckets=n).orderBy("t").collect() for n in (1, 300))
+    assert one == many
+
+
+def test_deleted_key_that_returns_takes_its_new_value(spark, tmp_path):
+    path, table = f"file://{tmp_path}/keyed", lambda *rows: spark.createDataFrame(rows, "k long, v long")
+    create_table(table(*[(i, 900) for i in range(100)]), path, ["k"])
+    upsert(spark, path, table((5, 1)), ["k"], {"v": "max"}, deletes=table((7, 0)))
+    upsert(spark, path, table((7, 5)), ["k"], {"v": "max"})
+    found = {r.k: r.v for r in read_table(spark, path).collect()}
+    assert len(found) == 100 and found[5] == 900 and found[7] == 5
+    create_table(table((1, 1)), path, ["k"])
+    assert read_table(spark, path).count() == 1
+
+
+def test_numeric_variable_without_values_in_a_stratum_shows_zero(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "arm string, x double")
+    rows = {r.stratum: r for r in compare.table_one(df, "arm", ["a", "b"], numeric=["x"]).collect()}
+    assert (rows["a"].n, rows["b"].n, rows["overall"].n) == (2, 0, 2) and rows["b"].mean is None

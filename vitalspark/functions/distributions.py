@@ -4,14 +4,17 @@ Spark SQL has no normal, chi-square or F distribution functions. These are
 applied to already aggregated rows only (one row per test), as vectorised
 pandas UDFs, so no per-row Python ever touches the event tables.
 
-The special functions are the textbook series and continued fractions for the
-regularised incomplete gamma and beta functions.
+The incomplete gamma and beta functions follow the series and continued
+fractions of the Digital Library of Mathematical Functions (8.7.1, 8.9.2 and
+8.17.22); a fraction is evaluated from its tail, with more terms until its
+value settles.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,8 +26,7 @@ from pyspark.sql import types as T
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
+MAX_TERMS = 2**20
 
 
 def normal_two_sided(z: float | None) -> float | None:
@@ -34,36 +36,32 @@ def normal_two_sided(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    total = term = 1.0 / a
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_frac(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _fraction(numerator: Callable[[int], float], denominator: Callable[[int], float]) -> float:
+    """denominator(0) + numerator(1) / (denominator(1) + numerator(2) / (denominator(2) + ...))."""
+    terms, last = 32, math.nan
+    while True:
+        value = denominator(terms)
+        for k in range(terms, 0, -1):
+            value = denominator(k - 1) + numerator(k) / value
+        if terms >= MAX_TERMS or abs(value - last) <= 1e-14 * abs(value):
+            return value
+        terms, last = 2 * terms, value
+
+
+def _lower_gamma_share(a: float, x: float) -> float:
+    """P(a, x) by its power series: the terms are x^k / Gamma(a + k + 1)."""
+    terms, total, k = 1.0, 1.0, 0
+    while terms > 1e-17 * total:
+        k += 1
+        terms *= x / (a + k)
+        total += terms
+    return total * math.exp(a * math.log(x) - x - math.lgamma(a + 1))
+
+
+def _upper_gamma_share(a: float, x: float) -> float:
+    """Q(a, x) by its continued fraction with numerators 1 - a, 1, 2 - a, 2, ..."""
+    fraction = _fraction(lambda k: k / 2 if k % 2 == 0 else (k + 1) / 2 - a, lambda k: 1.0 if k % 2 else x)
+    return math.exp(a * math.log(x) - x - math.lgamma(a)) / fraction
 
 
 def gamma_upper_regularized(a: float, x: float) -> float:
@@ -71,8 +69,8 @@ def gamma_upper_regularized(a: float, x: float) -> float:
     if x <= 0:
         return 1.0
     if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cont_frac(a, x)
+        return 1.0 - _lower_gamma_share(a, x)
+    return _upper_gamma_share(a, x)
 
 
 def chi_square_sf(x: float | None, df: float | None) -> float | None:
@@ -84,46 +82,22 @@ def chi_square_sf(x: float | None, df: float | None) -> float | None:
     return gamma_upper_regularized(df / 2.0, max(x, 0.0) / 2.0)
 
 
-def _beta_cont_frac(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
 def beta_regularized(a: float, b: float, x: float) -> float:
     """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cont_frac(a, b, x) / a
-    return 1.0 - front * _beta_cont_frac(b, a, 1.0 - x) / b
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > (a + 1) / (a + b + 2):  # the fraction settles fast on the other side
+        return 1 - beta_regularized(b, a, 1 - x)
+
+    def numerator(k: int) -> float:
+        m = k // 2
+        if k % 2:
+            return -(a + m) * (a + b + m) * x / ((a + k - 1) * (a + k))
+        return m * (b - m) * x / ((a + k - 1) * (a + k))
+
+    log_power = a * math.log(x) + b * math.log1p(-x)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(log_power - log_beta) / (a * _fraction(numerator, lambda k: 1.0))
 
 
 def f_sf(f: float | None, df1: float | None, df2: float | None) -> float | None:
