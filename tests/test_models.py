@@ -146,6 +146,13 @@ def _efron_numpy(t, d, x, b):
     return ll
 
 
+def test_one_empty_cell_gives_no_estimates(spark):
+    rows = [(1.0, 0)] * 25 + [(0.0, 1)] * 30 + [(0.0, 0)] * 70
+    df = spark.createDataFrame(rows, "x double, y int")
+    fit = models.fit_logistic(models.long_design(df, [("m", F.col("y"), [F.col("x")])]), ["x"])["m"]
+    assert not fit.converged and fit.beta is None
+
+
 def test_cox_matches_numpy_efron(spark):
     rng = np.random.default_rng(11)
     n = 150

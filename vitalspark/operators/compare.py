@@ -156,8 +156,10 @@ def table_one(df: DataFrame, strata: str, levels: Sequence[str], numeric: Sequen
                     F.stddev_samp("value").alias("sd"), q.alias("_q"))
                .where(F.col("variable").isNotNull()))
         agg = agg.withColumn("stratum", F.coalesce(F.col("stratum"), F.lit("overall")))
-        if not overall:
-            agg = agg.where(F.col("stratum") != "overall")
+        shown = levels + (["overall"] if overall else [])
+        grid = d.sparkSession.createDataFrame([(c, s) for c in cols for s in shown],
+                                              "variable string, stratum string")
+        agg = grid.join(agg, ["variable", "stratum"], "left").fillna(0, ["n"])
         tests = kruskal_wallis(long) if test == "kruskal" else one_way_anova(long)
         out = agg.join(tests.select("variable", "p_value"), "variable", "left")
         nullq = F.lit(None).cast("double")

@@ -51,7 +51,7 @@ def window_extremes(joined: DataFrame, key: str, aggs: Mapping[str, Column]) ->
 
 def series_summary(rows: DataFrame, key: str, time: str, value: str, until: Column,
                    places: int = 2, prefix: str = "") -> DataFrame:
-    """First value, and rounded mean, min and max up to ``until`` and over the whole series.
+    """First value, and mean, min and max up to ``until`` (mean rounded) and over the whole series.
 
     ``until`` is a condition on each row (for example time <= admission + 1
     day, with no lower bound). Rounding is half away from zero.
@@ -64,7 +64,7 @@ def series_summary(rows: DataFrame, key: str, time: str, value: str, until: Colu
         F.round(F.avg(F.when(in_win, v)), places).alias(f"avg_24_{prefix}"),
         F.min(F.when(in_win, v)).alias(f"min_24_{prefix}"),
         F.max(F.when(in_win, v)).alias(f"max_24_{prefix}"),
-        F.round(F.avg(v), places).alias(f"avg_whole_{prefix}"),
+        F.avg(v).alias(f"avg_whole_{prefix}"),
         F.min(v).alias(f"min_whole_{prefix}"),
         F.max(v).alias(f"max_whole_{prefix}"))
 

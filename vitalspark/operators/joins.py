@@ -9,19 +9,6 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import plus_hours
 
-# Rows above which a dictionary is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after counting that the side is small.
-
-    The count reads only the dictionary, never the fact table; above the
-    bound the plain frame is returned and Spark shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def assemble_features(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Left equi-join each feature table to the spine on one key.
@@ -88,4 +75,4 @@ def lookup_codes(facts: DataFrame, dictionary: DataFrame, key: str,
                  cols: Sequence[str]) -> DataFrame:
     """Add dictionary columns by exact code; unknown and NULL codes are kept with NULL titles."""
     d = dictionary.select(key, *cols).dropDuplicates([key])
-    return facts.join(broadcast_if_small(d), on=key, how="left")
+    return facts.join(d, on=key, how="left")

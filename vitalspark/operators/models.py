@@ -36,6 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHI2_95 = 3.841458820694124  # 0.95 quantile of chi-square with 1 df
 MAX_ITER = 50
 SEPARATION_ETA = 30.0
+SMALL_STEP = 1e-4  # the largest last step of a converged fit, in standard deviations
+FLAT_STEPS = 3     # larger steps on a flat likelihood before the data count as separated
 
 
 @dataclass
@@ -253,6 +255,7 @@ def fit_logistic(design: DataFrame, terms: Sequence[str], intercept: bool = True
     prev_ll = {i: -math.inf for i in sid_group}
     done: dict[int, tuple] = {}
     halvings = {i: 0 for i in sid_group}
+    flat = {i: 0 for i in sid_group}
     for _ in range(max_iter * 2):
         active = {i: beta[i] for i in sid_group if i not in done}
         if not active:
@@ -267,13 +270,19 @@ def fit_logistic(design: DataFrame, terms: Sequence[str], intercept: bool = True
                 beta[i] = (beta[i] + prev[i]) / 2.0
                 continue
             halvings[i] = 0
-            if prev[i] is not None and abs(ll - prev_ll[i]) < tol * (abs(ll) + 0.1):
-                done[i] = ("ok", beta[i].copy(), h, ll, maxeta)
-                continue
             step = _solve(h, g)
             if step is None:
                 done[i] = ("singular", None, None, ll, maxeta)
                 continue
+            if prev[i] is not None and abs(ll - prev_ll[i]) < tol * (abs(ll) + 0.1):
+                if np.max(np.abs(step)) < SMALL_STEP:
+                    done[i] = ("ok", beta[i].copy(), h, ll, maxeta)
+                    continue
+                # With separated data the likelihood is flat while an estimate runs away.
+                flat[i] += 1
+                if flat[i] > FLAT_STEPS:
+                    done[i] = ("separation", None, None, ll, maxeta)
+                    continue
             prev[i], prev_ll[i] = beta[i].copy(), ll
             beta[i] = beta[i] + step
     fits = {}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.distributions import Z975, chi_square_p, chi_square_sf, normal_two_sided
 from vitalspark.operators.models import Fit, _scales, _solve, _standardize, _sym_index, _to_original
-from vitalspark.operators.windows import bucket_column, running_sums
+from vitalspark.operators.windows import bucket_column, bucket_count, running_sums
 
 # Task functions of this module travel with their code, so executors need
 # no installed copy of the package.
@@ -257,8 +257,7 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
     z = _standardize(design, p, scales)
     # Risk-set buckets depend on the times only, so they are fixed once per fit.
     times = z.select("time").distinct()
-    # About 5,000 distinct times per bucket task, between 1 and 256 buckets.
-    n_buckets = max(1, min(256, times.count() // 5000))
+    n_buckets = bucket_count(times.count())
     z = z.withColumn("_tb", bucket_column(times, [], "time", buckets=n_buckets)).persist()
     beta = np.zeros(p)
     ll0, g0, i0 = _cox_sums(z, p, beta)

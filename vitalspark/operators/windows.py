@@ -9,13 +9,17 @@ partitioned by bucket. Work per task is about rows / buckets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-ROWS_PER_BUCKET = 5000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for so many ordered rows: their number and size both grow with the square root."""
+    return max(1, math.isqrt(rows) // 70)
 
 
 def bucket_column(df: DataFrame, groups: Sequence[str], order: str,
@@ -47,9 +51,8 @@ def bucket_column(df: DataFrame, groups: Sequence[str], order: str,
 
 
 def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS, suffix_cum: str = "_cum",
-                 suffix_from: str = "_from", bucket: str | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 buckets: int | None = None, suffix_cum: str = "_cum",
+                 suffix_from: str = "_from", bucket: str | None = None) -> DataFrame:
     """Add, per row, the sum of each value over rows of its group with order <= this row
     (``<value>_cum``) and with order >= this row (``<value>_from``).
 
@@ -62,8 +65,7 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Seque
     if bucket is None:
         # One set of bounds for all groups: any order-preserving cut is exact,
         # and it keeps the bucket expression small however many groups exist.
-        n_buckets = max(1, min(buckets, df.count() // rows_per_bucket))
-        b = df.withColumn("_bucket", bucket_column(df, [], order, n_buckets))
+        b = df.withColumn("_bucket", bucket_column(df, [], order, buckets or bucket_count(df.count())))
     else:
         b = df.withColumn("_bucket", F.col(bucket))
     totals = b.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])

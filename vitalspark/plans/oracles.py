@@ -226,7 +226,7 @@ SELECT icustay_id,
     AS avg_24_po2,
   min(CASE WHEN charttime <= intime + INTERVAL 1 DAY THEN po2 END) AS min_24_po2,
   max(CASE WHEN charttime <= intime + INTERVAL 1 DAY THEN po2 END) AS max_24_po2,
-  round(avg(po2)::DECIMAL(18, 6), 2)::DOUBLE AS avg_whole_po2,
+  avg(po2) AS avg_whole_po2,
   min(po2) AS min_whole_po2, max(po2) AS max_whole_po2
 FROM sp GROUP BY icustay_id"""
 

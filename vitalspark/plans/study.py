@@ -346,16 +346,14 @@ class Study:
         """One row per exposure-cohort stay with every study variable."""
         e = self.exposure_cohort
         stays = self.stays.select("icustay_id", "hadm_id", "first_careunit",
-                                  F.col("first_wardid").cast("string").alias("first_wardid"),
-                                  "intime", "outtime", "los_icu", "los_hospital", "age",
+                                  "first_wardid", "intime", "outtime", "los_icu", "los_hospital", "age",
                                   "icustay_seq")
-        pat = self.t.patients.select("subject_id", "gender")
+        pat = self.t.patients.select("subject_id", "gender", "dob", "dod", "expire_flag")
         scores = self.t.stay_scores.select("icustay_id", "sofa", "sapsii", "apsiii", "rrt",
                                            *FIRST_DAY_LABS)
         frame = joins.assemble_features(e.join(pat, "subject_id", "left"), [
             stays,
-            self.po2_summary.select("icustay_id", "first_po2", "avg_24_po2", "min_24_po2",
-                                    "max_24_po2"),
+            self.po2_summary,
             self.vasopressors,
             self.outcomes,
             self.gas_extremes,
@@ -373,12 +371,13 @@ class Study:
 ANALYSIS_KINDS: dict[str, str] = {
     "icustay_id": "id", "subject_id": "id", "hadm_id": "id",
     "first_po2": "numeric", "avg_24_po2": "numeric", "min_24_po2": "numeric",
-    "max_24_po2": "numeric",
-    "first_careunit": "category", "first_wardid": "category", "admission_group": "category",
+    "max_24_po2": "numeric", "avg_whole_po2": "numeric", "min_whole_po2": "numeric",
+    "max_whole_po2": "numeric",
+    "first_careunit": "category", "first_wardid": "numeric", "admission_group": "category",
     "intime": "time", "outtime": "time", "los_icu": "numeric", "los_hospital": "numeric",
     "vent_first_duration": "numeric", "vaso_firstday": "flag",
     "norepinephrine_duration": "numeric", "norepinephrine_max_dose": "numeric",
-    "age": "numeric", "gender": "category", "height_firstday": "numeric",
+    "age": "numeric", "gender": "category", "dob": "time", "dod": "time", "expire_flag": "flag", "height_firstday": "numeric",
     "weight_firstday": "numeric", "bmi": "numeric", "icustay_seq": "numeric",
     "abg_count": "numeric", "lactate_max_firstday": "numeric", "pco2_max_firstday": "numeric",
     "ph_min_firstday": "numeric",

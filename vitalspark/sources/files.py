@@ -51,7 +51,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage: later stages start from the stored table,
     so a lost executor re-reads files instead of recomputing the stage.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -15,14 +15,11 @@ append all-or-nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalspark.functions.columns import nan_to_null
-from vitalspark.session import is_local, local_path
 from vitalspark.sources.tables import SCHEMAS
 
 LAB_COLUMNS = [f.name for f in SCHEMAS["labevents"].fields]
@@ -30,14 +27,11 @@ REQUIRED = ["row_id", "subject_id", "itemid", "charttime"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if is_local(path):
-        return os.path.exists(os.path.join(local_path(path), "_SUCCESS")) or \
-            os.path.isdir(local_path(path)) and any(
-                n.startswith("itemid=") for n in os.listdir(local_path(path)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True once a run has committed rows to the folder, wherever it is stored."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(
+        s.getPath().getName().startswith(("itemid=", "part-")) for s in fs.listStatus(hpath))
 
 
 def read_raw(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
@@ -82,9 +76,12 @@ def ingest_lab_results(spark: SparkSession, source: str, table: str, quarantine:
     if _exists(spark, table):
         done = spark.read.parquet(table).select("row_id")
         rows = rows.join(done, "row_id", "left_anti")
-    (rows.repartition("itemid").write.mode("append").partitionBy("itemid").parquet(table))
-    (bad.select(*LAB_COLUMNS, F.col("_reason").alias("reason"), F.col("_corrupt").alias("raw"))
-     .write.mode("overwrite").parquet(quarantine))
+    # A rebalance gives a common item several tasks and files, a repartition by key only one.
+    (rows.hint("rebalance", "itemid").write.mode("append").partitionBy("itemid").parquet(table))
+    refused = bad.select(*LAB_COLUMNS, F.col("_reason").alias("reason"), F.col("_corrupt").alias("raw"))
+    if _exists(spark, quarantine):
+        refused = refused.subtract(spark.read.schema(refused.schema).parquet(quarantine))
+    refused.write.mode("append").parquet(quarantine)
     return read_results(spark, table)
 
 

@@ -4,8 +4,7 @@ A keyed table is stored as Parquet partitioned by ``_bucket = pmod(xxhash64(key)
 An upsert reads only the buckets its updates fall in (partition pruning),
 merges them with the updates, writes the merged buckets to a staging folder,
 and then replaces exactly those buckets with dynamic partition overwrite.
-Untouched buckets are never read or rewritten, so the cost of a batch grows
-with the batch, not with the table.
+Untouched buckets are never read or rewritten.
 
 Merges are either replacement (the update row wins) or column-wise
 ``max``/``min``. Both are idempotent: applying the same batch twice gives
@@ -48,7 +47,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def create_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a keyed table from scratch, replacing any earlier one."""
     (df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(keys, buckets))
-     .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+     .repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(BUCKET).parquet(path))
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -89,10 +89,11 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     cols = [F.col(k) for k in keys]
     for c in value_cols:
         uc, cc = F.col(f"_u_{c}"), F.col(f"_c_{c}")
+        stored = F.when(~(F.col("_c_deleted") & updated), cc)  # a deleted key that returns starts anew
         if combine.get(c) == "max":
-            cols.append(F.greatest(uc, cc).alias(c))
+            cols.append(F.greatest(uc, stored).alias(c))
         elif combine.get(c) == "min":
-            cols.append(F.least(uc, cc).alias(c))
+            cols.append(F.least(uc, stored).alias(c))
         else:
             cols.append(F.when(updated, uc).otherwise(cc).alias(c))
     deleted = F.when(updated, F.lit(False)).otherwise(F.coalesce(F.col("_c_deleted"), F.lit(False)))
