@@ -30,7 +30,7 @@ TABLES = [analysis.table_one_demographics, analysis.table_one_sources, analysis.
 
 def cell(template: str, places: int, first: Column, *others: Column) -> Column:
     """Numbers put into a template; a missing first number gives NULL, other missing ones print NA."""
-    text = lambda c: F.coalesce(F.when(~F.isnan(c), F.format_string(f"%.{places}f", c)), F.lit("NA"))
+    text = lambda c: F.coalesce(F.when(c.isNotNull() & ~F.isnan(c), F.format_string(f"%.{places}f", c)), F.lit("NA"))
     shown = [text(c.cast("double")) for c in (first, *others)]
     return F.when(first.isNotNull() & ~F.isnan(first.cast("double")), F.format_string(template, *shown))
 
