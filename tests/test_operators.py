@@ -344,3 +344,14 @@ def test_numeric_variable_without_values_in_a_stratum_shows_zero(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "arm string, x double")
     rows = {r.stratum: r for r in compare.table_one(df, "arm", ["a", "b"], numeric=["x"]).collect()}
     assert (rows["a"].n, rows["b"].n, rows["overall"].n) == (2, 0, 2) and rows["b"].mean is None
+
+
+def test_merged_intervals(spark):
+    rows = [(1, 0, 9, "a"), (1, 1, 2, "b"), (1, 5, 6, "a"), (1, 9, 10, "c"), (1, 12, 13, "a"),
+            (2, 20, 30, "a"), (2, 30, 80, "a"), (2, 75, 10, "b"), (2, 81, None, "a"), (2, 200, 210, "b")]
+    df = spark.createDataFrame([(k, at(s), None if e is None else at(e), d) for k, s, e, d in rows],
+                               "k long, s timestamp_ntz, e timestamp_ntz, drug string")
+    got = temporal.merge_intervals(df, "k", "s", "e", "drug").orderBy("k", "period").collect()
+    assert [(r["k"], r["period"], r["start"], r["end"], sorted(r["labels"])) for r in got] == [
+        (1, 1, at(0), at(10), ["a", "b", "c"]), (1, 2, at(12), at(13), ["a"]),
+        (2, 1, at(20), at(80), ["a", "b"]), (2, 2, at(81), None, ["a", "b"])]

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
-from vitalspark.plans import diagnoses, selection
+from vitalspark.plans import diagnoses, labs, selection
 from vitalspark.plans.oracles import ORACLE_SQL
 
 JOBS = {
@@ -29,6 +29,9 @@ JOBS = {
     "twa_po2_all_stays": selection.twa_po2_all_stays,
     "twa_po2_closed_window": selection.twa_po2_closed_window,
     "diagnoses_with_titles": diagnoses.diagnoses_with_titles,
+    "corrected_lab_results": labs.corrected_lab_results,
+    "first_day_labs": labs.first_day_labs,
+    "vasopressor_periods": selection.vasopressor_periods,
 }
 
 

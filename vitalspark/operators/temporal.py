@@ -151,3 +151,39 @@ def onset_within(spine_time: Column, end_time: Column, event_time: Column,
                  hours: float) -> Column:
     """Condition: the event starts in [spine time, spine time + hours] and not after the end time."""
     return event_time.between(spine_time, plus_hours(spine_time, hours)) & (event_time <= end_time)
+
+
+# Stands for the end of an interval that is still open.
+STILL_OPEN = "9999-12-31 00:00:00"
+
+
+def _merged(intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """One pass of ``merge_intervals`` over rows (key columns, start, end, labels) grouped by ``keys``."""
+    ordered = Window.partitionBy(*keys).orderBy("start")
+    latest = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= latest, 0).otherwise(1)
+    numbered = intervals.withColumn("_opens", opens).withColumn(
+        "period", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "period").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"))
+
+
+def merge_intervals(rows: DataFrame, key: str, start: str, end: str, label: str) -> DataFrame:
+    """Join the intervals of each key that overlap or touch, directly or through others.
+
+    Gives (key, period, start, end, labels): periods count from 1 in time
+    order, ``labels`` holds the different labels in the period. An end before
+    the start counts as the start; a NULL end is still open, so its period
+    takes in all later intervals and has a NULL end. Intervals are merged
+    within each day of their start first, so the ordered pass over a whole
+    key sees a few periods a day, however many intervals it has.
+    """
+    still_open = F.lit(STILL_OPEN).cast("timestamp_ntz")
+    intervals = rows.select(
+        F.col(key), F.col(start).alias("start"),
+        F.greatest(F.col(start), F.coalesce(F.col(end), still_open)).alias("end"),
+        F.array(F.col(label)).alias("labels"))
+    daily = _merged(intervals.withColumn("_day", F.to_date("start")), [key, "_day"]).drop("_day", "period")
+    return _merged(daily, [key]).select(
+        key, "period", "start", F.nullif("end", still_open).alias("end"), "labels")

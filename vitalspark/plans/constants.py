@@ -29,6 +29,14 @@ PANEL_COLUMNS = [
 # An arterial sample has this exact specimen text (case and spaces matter).
 ARTERIAL_SPECIMEN = "ART"
 
+# Laboratory items behind each first-day extreme, in stored order.
+FIRST_DAY_LAB_ITEMS = {
+    "albumin_min": [50862], "bicarbonate_min": [50882], "bilirubin_max": [50885],
+    "creatinine_max": [50912], "chloride_max": [50806, 50902], "hematocrit_min": [50810, 51221],
+    "hemoglobin_min": [50811, 51222], "platelet_min": [51265], "potassium_max": [50822, 50971],
+    "ptt_min": [51275], "sodium_max": [50824, 50983],
+}
+
 # Prescription orders that count for infection timing.
 ORDER_TYPES = ["MAIN", "ADDITIVE"]
 ORDER_ROUTES = ["IV", "PO", "IV DRIP", "PO/NG", "SC", "IM", "ORAL", "IV BOLUS"]

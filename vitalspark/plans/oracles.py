@@ -275,6 +275,67 @@ DIAGNOSES_WITH_TITLES_SQL = """
 SELECT d.row_id, d.subject_id, d.hadm_id, d.seq_num, d.icd9_code, t.short_title
 FROM diagnoses_icd d LEFT JOIN d_icd_diagnoses t ON t.icd9_code = d.icd9_code"""
 
+CORRECTED_LAB_RESULTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (row_id) * REPLACE (CASE WHEN NOT isnan(valuenum) THEN valuenum END AS valuenum)
+  FROM labevents
+),
+r AS (
+  SELECT *,
+    row_number() OVER (w ORDER BY storetime DESC, row_id DESC) AS k,
+    count(*) OVER w AS n_versions,
+    first_value(valuenum) OVER (w ORDER BY storetime, row_id) AS first_valuenum
+  FROM v WINDOW w AS (PARTITION BY subject_id, itemid, charttime)
+)
+SELECT subject_id, itemid, charttime, row_id, hadm_id, storetime, value, valuenum, valueuom,
+  n_versions, first_valuenum
+FROM r WHERE k = 1"""
+
+FIRST_DAY_LABS_SQL = """
+SELECT i.icustay_id,
+  min(valuenum) FILTER (itemid = 50862) AS albumin_min,
+  min(valuenum) FILTER (itemid = 50882) AS bicarbonate_min,
+  max(valuenum) FILTER (itemid = 50885) AS bilirubin_max,
+  max(valuenum) FILTER (itemid = 50912) AS creatinine_max,
+  max(valuenum) FILTER (itemid IN (50806, 50902)) AS chloride_max,
+  min(valuenum) FILTER (itemid IN (50810, 51221)) AS hematocrit_min,
+  min(valuenum) FILTER (itemid IN (50811, 51222)) AS hemoglobin_min,
+  min(valuenum) FILTER (itemid = 51265) AS platelet_min,
+  max(valuenum) FILTER (itemid IN (50822, 50971)) AS potassium_max,
+  min(valuenum) FILTER (itemid = 51275) AS ptt_min,
+  max(valuenum) FILTER (itemid IN (50824, 50983)) AS sodium_max
+FROM icustays i LEFT JOIN labevents l ON l.subject_id = i.subject_id AND l.valuenum > 0
+  AND NOT isnan(l.valuenum)
+  AND l.charttime BETWEEN i.intime - INTERVAL 6 HOUR AND i.intime + INTERVAL 1 DAY
+GROUP BY i.icustay_id"""
+
+# An infusion begins a period if no other one of the stay runs at or up to its start.
+VASOPRESSOR_PERIODS_SQL = """
+WITH e AS (
+  SELECT icustay_id, therapy, starttime,
+    CASE WHEN endtime IS NULL THEN 'infinity'::TIMESTAMP ELSE greatest(starttime, endtime) END AS stop
+  FROM therapy_episodes WHERE therapy <> 'ventilation'
+),
+heads AS (
+  SELECT DISTINCT icustay_id, starttime FROM e
+  WHERE NOT EXISTS (SELECT 1 FROM e p WHERE p.icustay_id = e.icustay_id
+                    AND p.starttime < e.starttime AND p.stop >= e.starttime)
+),
+spans AS (
+  SELECT icustay_id, starttime,
+    lead(starttime) OVER (PARTITION BY icustay_id ORDER BY starttime) AS following,
+    row_number() OVER (PARTITION BY icustay_id ORDER BY starttime) AS period_num
+  FROM heads
+)
+SELECT s.icustay_id, CAST(s.period_num AS INTEGER) AS period_num, s.starttime,
+  CASE WHEN isfinite(max(e.stop)) THEN max(e.stop) END AS endtime,
+  CASE WHEN isfinite(max(e.stop))
+    THEN date_diff('microsecond', s.starttime, max(e.stop)) / 3600000000.0 END AS duration_hours,
+  CAST(count(DISTINCT e.therapy) AS INTEGER) AS n_drugs
+FROM spans s JOIN e ON e.icustay_id = s.icustay_id AND e.starttime >= s.starttime
+  AND (s.following IS NULL OR e.starttime < s.following)
+GROUP BY s.icustay_id, s.period_num, s.starttime"""
+
 ORACLE_SQL: dict[str, str] = {
     "arterial_gas_panels": ARTERIAL_GAS_PANELS_SQL,
     "bounded_gas_panels": BOUNDED_GAS_PANELS_SQL,
@@ -295,4 +356,7 @@ ORACLE_SQL: dict[str, str] = {
     "twa_po2_all_stays": TWA_PO2_ALL_STAYS_SQL,
     "twa_po2_closed_window": TWA_PO2_CLOSED_WINDOW_SQL,
     "diagnoses_with_titles": DIAGNOSES_WITH_TITLES_SQL,
+    "corrected_lab_results": CORRECTED_LAB_RESULTS_SQL,
+    "first_day_labs": FIRST_DAY_LABS_SQL,
+    "vasopressor_periods": VASOPRESSOR_PERIODS_SQL,
 }

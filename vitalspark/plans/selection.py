@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.functions.columns import hours_between
 from vitalspark.operators import reshape, temporal
 from vitalspark.plans import constants as K
 from vitalspark.plans.study import Study, eligibility_criteria
 from vitalspark.session import work_folder
 from vitalspark.sources.files import materialize, snapshot, write_csv
-from vitalspark.sources.tables import SOURCE_FLAGS
+from vitalspark.sources.tables import SOURCE_FLAGS, Tables
 
 
 def staged_study(spark: SparkSession, base: str, job: str) -> Study:
@@ -55,6 +56,16 @@ def vasopressor_summary(spark: SparkSession, base: str) -> DataFrame:
     return Study(spark, base).vasopressors
 
 
+def vasopressor_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Per stay: continuous periods of vasopressor support, whatever the drug."""
+    infusions = Tables(spark, base).therapy_episodes.where(F.col("therapy") != "ventilation")
+    periods = temporal.merge_intervals(infusions, "icustay_id", "starttime", "endtime", "therapy")
+    return periods.select(
+        "icustay_id", F.col("period").cast("int").alias("period_num"), F.col("start").alias("starttime"),
+        F.col("end").alias("endtime"), hours_between("end", "start").alias("duration_hours"),
+        F.size("labels").alias("n_drugs"))
+
+
 def nosocomial_flags(spark: SparkSession, base: str) -> DataFrame:
     """Per stay: four hospital-acquired infection flags from the admission's codes."""
     return Study(spark, base).nosocomial
