@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.operators import models, survival
+from vitalspark.operators import compare, models, smooth, survival
 
 
 def _logit_numpy(x, y):
@@ -221,3 +221,56 @@ def test_truncated_negbin_recovers_planted_effects(spark):
     assert abs(b1 - 0.4) < 4 * se[1]
     assert abs(b0 - 1.5) < 4 * se[0]
     assert abs(logk - math.log(k)) < 4 * se[2]
+
+
+def _loess_numpy(x, y, points=80, span=0.75):
+    grid = np.linspace(x.min(), x.max(), points)
+    fits = []
+    for g in grid:
+        d = np.abs(x - g)
+        h = np.sort(d)[int(span * len(x)) - 1]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0)
+        terms = np.column_stack([np.ones(len(x)), x - g, (x - g) ** 2])
+        inverse = np.linalg.inv(terms.T @ (terms * w[:, None]))
+        c = (inverse @ (terms * w[:, None]).T)[0]
+        fits.append((c @ y, inverse[0, 0], np.sqrt(c @ c)))
+    fit, own, spread = np.array(fits).T
+    s = np.sqrt(np.sum((y - np.interp(x, grid, fit)) ** 2) / (len(x) - np.interp(x, grid, own).sum()))
+    return grid, fit, 1.959964 * s * spread
+
+
+@pytest.mark.parametrize("rows,places", [(40, 3), (3000, 3), (3000, 0)])
+def test_loess_curve_matches_direct_fits(spark, rows, places):
+    rng = np.random.default_rng(rows)
+    x = np.round(rng.gamma(3, 40, rows), places)  # without decimals many values repeat
+    y = np.sin(x / 60) + rng.normal(0, 0.2, rows)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    got = np.array([tuple(r) for r in smooth.loess_curve(df, "x", "y").orderBy("point").collect()])
+    grid, fit, half = _loess_numpy(x, y)
+    assert np.allclose(got[:, 1], grid)
+    assert np.allclose(got[:, 2], fit, atol=1e-7)
+    assert np.allclose(got[:, 3:], np.column_stack([fit - half, fit + half]), atol=1e-6)
+
+
+def test_loess_curve_of_a_line_and_without_a_shape(spark):
+    line = spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(30)], "x double, y double")
+    for _, x, fit, low, high in smooth.loess_curve(line, "x", "y").collect():
+        assert fit == pytest.approx(2 * x + 1) and high - low < 1e-6
+    for rows in ([], [(1.0, 2.0)] * 5, [(1.0, None), (2.0, 1.0), (3.0, 1.0), (4.0, 1.0), (5.0, 2.0)]):
+        curve = smooth.loess_curve(spark.createDataFrame(rows, "x double, y double"), "x", "y").collect()
+        assert len(curve) == 80 and all(r["ci_low"] is None for r in curve)
+
+
+def test_weighted_risks_and_balance(spark):
+    rows = [(1, 2.0, 1, 5.0), (1, 1.0, 0, 7.0), (0, 1.0, 0, 1.0), (0, 3.0, 1, 3.0), (0, 4.0, 0, 2.0)]
+    df = spark.createDataFrame(rows, "arm int, w double, died int, score double")
+    r = compare.weighted_risks(df, "arm", "w", ["died"]).first()
+    a, b = 2 / 3, 3 / 8
+    error = math.sqrt((4 * (1 - a) ** 2 + a ** 2) / 9 + (b ** 2 + 9 * (1 - b) ** 2 + 16 * b ** 2) / 64)
+    assert [r["n_used"], r["risk_treated"], r["risk_control"], r["std_error"], r["ess_treated"], r["ess_control"]] == \
+        pytest.approx([5, a, b, error, 9 / 5, 64 / 26])
+    smd = compare.covariate_balance(df, "arm", "w", ["score"]).first()
+    scale = math.sqrt((2 + 1) / 2)
+    assert (smd["smd_before"], smd["smd_after"]) == pytest.approx((4 / scale, (17 / 3 - 18 / 8) / scale))
+    one_arm = compare.weighted_risks(df.where("arm = 1"), "arm", "w", ["died"]).first()
+    assert (one_arm["n_used"], one_arm["risk_treated"], one_arm["std_error"]) == (2, None, None)

@@ -254,3 +254,49 @@ def add_odds_ratio(s: DataFrame) -> DataFrame:
         "_z": F.when(ok, lor / se)})
     return s.withColumn("p_value", normal_p(F.col("_z"))).drop("_z") \
         .withColumns({x: F.col(x).cast("bigint") for x in "abcd"})
+
+
+def weighted_risks(df: DataFrame, arm: str, weight: str, outcomes: Sequence[str]) -> DataFrame:
+    """Per 0/1 outcome: the weighted risk in arm 1 (treated) and arm 0 (control) and their difference.
+
+    The standard error treats the weights as given: the root of the sum over
+    both arms of sum(w^2 (y - risk)^2) / (sum w)^2. ``ess`` is the size of an
+    unweighted arm that would be as precise. An empty arm or a NULL weight
+    leaves all but the number of rows NULL. Every outcome has a row.
+    """
+    long = df.select(arm, weight, *outcomes).unpivot([arm, weight], list(outcomes), "outcome", "y")
+    w, y = F.col(weight), F.col("y")
+    sums = long.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("n_used"), F.count_if(w.isNull()).alias("unweighted"),
+        *[F.sum(F.when(F.col(arm) == side, value)).alias(f"{name}{side}") for side in (0, 1)
+          for name, value in (("w", w), ("wy", w * y), ("ww", w * w), ("wwy", w * w * y))])
+    s = df.sparkSession.createDataFrame([(o,) for o in outcomes], "outcome string").join(sums, "outcome", "left")
+    c = F.col
+    for side in (0, 1):
+        s = s.withColumn(f"r{side}", c(f"wy{side}") / c(f"w{side}")).withColumn(f"v{side}", (
+            c(f"wwy{side}") * (1 - c(f"r{side}")) ** 2 + (c(f"ww{side}") - c(f"wwy{side}")) * c(f"r{side}") ** 2)
+            / c(f"w{side}") ** 2)
+    known = (c("unweighted") == 0) & c("r1").isNotNull() & c("r0").isNotNull()
+    difference, error = c("r1") - c("r0"), F.sqrt(c("v1") + c("v0"))
+    values = {"risk_treated": c("r1"), "risk_control": c("r0"), "risk_difference": difference, "std_error": error,
+              "ci_low": difference - Z975 * error, "ci_high": difference + Z975 * error,
+              "ess_treated": c("w1") ** 2 / c("ww1"), "ess_control": c("w0") ** 2 / c("ww0")}
+    return s.select("outcome", F.coalesce("n_used", F.lit(0)).cast("bigint").alias("n_used"),
+                    *[F.when(known, v).alias(name) for name, v in values.items()])
+
+
+def covariate_balance(df: DataFrame, arm: str, weight: str, covariates: Sequence[str]) -> DataFrame:
+    """Standardized difference of each covariate between arm 1 and arm 0, before and after weighting.
+
+    Both divide by the unweighted root((v1 + v0) / 2), so that they can be
+    compared; NULL where that is 0.
+    """
+    long = melt(df, [arm, weight], covariates).withColumn("value", nan_to_null("value"))
+    side = lambda s, value: F.when(F.col(arm) == s, value)
+    v, w = F.col("value"), F.col(weight)
+    mean = lambda s: F.avg(side(s, v))
+    weighted = lambda s: F.sum(side(s, w * v)) / F.sum(side(s, F.when(v.isNotNull(), w)))
+    scale = F.sqrt((F.var_samp(side(1, v)) + F.var_samp(side(0, v))) / 2)
+    return long.groupBy("variable").agg(
+        F.when(scale > 0, F.abs(mean(1) - mean(0)) / scale).alias("smd_before"),
+        F.when(scale > 0, F.abs(weighted(1) - weighted(0)) / scale).alias("smd_after"))

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.operators import compare, models, profile, survival
+from vitalspark.operators import compare, models, profile, smooth, survival
 from vitalspark.plans import constants as K
 from vitalspark.plans.study import Study, columns_of_kind
 from vitalspark.session import work_folder
-from vitalspark.sources.files import materialize
+from vitalspark.sources.files import materialize, write_csv
 from vitalspark.sources.tables import FIRST_DAY_LABS, SOURCE_FLAGS
 
 MODEL_TERMS = [K.EXPOSURE_TERM, *K.COVARIATES]
@@ -239,23 +239,60 @@ def _exp(v):
     return math.exp(v)
 
 
+def _complete(f: DataFrame, terms: list[str]) -> DataFrame:
+    """The rows in which no term is missing."""
+    for t in terms:
+        f = f.where(F.col(t).isNotNull() & ~F.isnan(F.col(t).cast("double")))
+    return f
+
+
+def _fitted(f: DataFrame, response: str, terms: list[str]) -> Column:
+    """Fitted probability of a 0/1 response from a logistic fit; NULL if that fails."""
+    fit = models.fit_logistic(models.long_design(f, [(response, F.col(response), [F.col(t) for t in terms])]),
+                              terms).get(response)
+    if fit is None or not fit.ok:
+        return F.lit(None).cast("double")
+    eta = F.lit(float(fit.beta[0]))
+    for i, t in enumerate(terms):
+        eta = eta + F.lit(float(fit.beta[i + 1])) * F.col(t).cast("double")
+    return 1.0 / (1.0 + F.exp(-eta))
+
+
 def predicted_risk(spark: SparkSession, base: str) -> DataFrame:
     """Fitted probability of death in the unit for every complete stay."""
-    f = analysis_frame(spark, base)
-    design = models.long_design(f, [("death_icu", F.col("death_icu"), [F.col(t) for t in MODEL_TERMS])])
-    fit = models.fit_logistic(design, MODEL_TERMS)["death_icu"] if design.limit(1).count() else None
-    cond = F.lit(True)
-    for c in MODEL_TERMS:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    rows = f.where(cond)
-    if fit is None or not fit.ok:
-        risk = F.lit(None).cast("double")
-    else:
-        eta = F.lit(float(fit.beta[0]))
-        for i, t in enumerate(MODEL_TERMS):
-            eta = eta + F.lit(float(fit.beta[i + 1])) * F.col(t).cast("double")
-        risk = 1.0 / (1.0 + F.exp(-eta))
-    return rows.select("icustay_id", "twavg_po2", "hypero2", risk.alias("risk"))
+    f = _complete(analysis_frame(spark, base), MODEL_TERMS)
+    return f.select("icustay_id", "twavg_po2", "hypero2", _fitted(f, "death_icu", MODEL_TERMS).alias("risk"))
+
+
+def loess_risk_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Smoothed fitted risk of unit death against the time-weighted pO2, with a 95% band."""
+    curve = smooth.loess_curve(predicted_risk(spark, base), "twavg_po2", "risk")
+    return curve.withColumnRenamed("x", "twavg_po2")
+
+
+def _weighted_arms(f: DataFrame) -> DataFrame:
+    """Complete stays with ``w``, one over the fitted chance of the arm that the stay is in."""
+    rows = _complete(f, MODEL_TERMS)
+    chance = _fitted(rows, K.EXPOSURE_TERM, K.COVARIATES)
+    return rows.withColumn("w", F.when(F.col(K.EXPOSURE_TERM) == 1, 1 / chance).otherwise(1 / (1 - chance)))
+
+
+def exposure_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Standardized difference of each covariate between the arms, before and after weighting."""
+    return compare.covariate_balance(_weighted_arms(analysis_frame(spark, base)), K.EXPOSURE_TERM, "w", K.COVARIATES)
+
+
+def weighted_exposure_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Risk difference of each mortality outcome between arms that weights have balanced.
+
+    The balance of the covariates is written beside it as a CSV file.
+    """
+    rows = _weighted_arms(analysis_frame(spark, base))
+    write_csv(compare.covariate_balance(rows, K.EXPOSURE_TERM, "w", K.COVARIATES),
+              f"{work_folder(spark, 'weighted_exposure_effect')}/balance_csv")
+    risks = compare.weighted_risks(rows, K.EXPOSURE_TERM, "w", K.MORTALITY_OUTCOMES)
+    return risks.withColumnsRenamed({"risk_treated": "risk_hyper", "risk_control": "risk_normo",
+                                     "ess_treated": "ess_hyper", "ess_control": "ess_normo"})
 
 
 UNIVARIATE_PREDICTORS = ["death_icu", "death_hosp", "death_thirtydays", "los_icu", "los_hospital"]
@@ -365,10 +402,7 @@ def cox_concordance(spark: SparkSession, base: str) -> DataFrame:
     """Harrell's concordance of the Cox linear predictor with observed unit survival."""
     f = analysis_frame(spark, base)
     fit = _cox(f)
-    cond = F.col("los_icu").isNotNull()
-    for c in MODEL_TERMS:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    rows = f.where(cond)
+    rows = _complete(f, ["los_icu", *MODEL_TERMS])
     if not fit.ok:
         score = F.lit(None).cast("double")
     else:
