@@ -35,3 +35,15 @@ def test_windows_are_partitioned(study):
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows, plan
     assert all("icustay_id" in spec for spec in windows), windows
+
+
+def test_later_steps_pivot_only_the_items_they_read(study):
+    plan = plan_of(study.exposure_cohort)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "labevents" in line]
+    assert scans and all("In(itemid, [50800,50813,50818,50820,50821])" in line for line in scans), scans
+
+
+def test_every_stay_has_one_feature_row(study):
+    features = study.stay_features
+    assert len(set(features.columns)) == len(features.columns)
+    assert features.count() == features.select("icustay_id").distinct().count() == study.stays.count()

@@ -24,11 +24,11 @@ def pivot_measurements(events: DataFrame, keys: Sequence[str], item_col: str,
     Numeric items take the maximum of ``numeric_value`` with NaN treated as
     missing; text items the maximum of ``text_value`` in binary order.
     Repeated and corrected rows of an item therefore resolve to the largest
-    value. The item filter is a range on the item column, which reaches the
-    Parquet scan as a pushed filter.
+    value. The item filter, ``item_range`` or else the listed items, reaches
+    the Parquet scan as a pushed filter.
     """
-    lo, hi = item_range or (min([*numeric_items, *text_items]), max([*numeric_items, *text_items]))
-    rows = events.where(F.col(item_col).between(lo, hi))
+    item = F.col(item_col)
+    rows = events.where(item.between(*item_range) if item_range else item.isin([*text_items, *numeric_items]))
     num = nan_to_null(numeric_value)
     aggs: dict[str, Column] = {}
     for item, name in text_items.items():

@@ -27,7 +27,7 @@ def staged_study(spark: SparkSession, base: str, job: str) -> Study:
 
 def arterial_gas_panels(spark: SparkSession, base: str) -> DataFrame:
     """Wide arterial gas panels, each paired with every unit stay of its subject; written as a stage table."""
-    return staged_study(spark, base, "arterial_gas_panels").arterial_gas_panels
+    return materialize(Study(spark, base).arterial_gas_panels, work_folder(spark, "arterial_gas_panels"))
 
 
 def bounded_gas_panels(spark: SparkSession, base: str) -> DataFrame:
@@ -86,6 +86,14 @@ def cohort_flags(spark: SparkSession, base: str) -> DataFrame:
     return Study(spark, base).cohort_flags
 
 
+def stay_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every unit stay with its patient, admission, scores, features, outcomes and selection flags.
+
+    The table to start another cohort from: nothing is filtered out.
+    """
+    return staged_study(spark, base, "stay_features").stay_features
+
+
 def sepsis_gas_panels(spark: SparkSession, base: str) -> DataFrame:
     """Arterial panels of eligible septic stays with the stay's shock flag; written as a stage table."""
     s = staged_study(spark, base, "sepsis_gas_panels")
@@ -94,7 +102,7 @@ def sepsis_gas_panels(spark: SparkSession, base: str) -> DataFrame:
 
 def first_po2_ties(spark: SparkSession, base: str) -> DataFrame:
     """Earliest non-missing pO2 of each eligible septic stay, every panel tied at that time kept."""
-    p = staged_study(spark, base, "first_po2_ties").sepsis_gas_panels.select("icustay_id", "charttime", "po2")
+    p = staged_study(spark, base, "first_po2_ties").sepsis_po2
     return temporal.first_observation(p, "icustay_id", "charttime", "po2") \
         .select("icustay_id", "charttime", "po2")
 

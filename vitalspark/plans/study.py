@@ -27,6 +27,18 @@ from vitalspark.sources.tables import COMORBIDITY_FLAGS, FIRST_DAY_LABS, SOURCE_
 PANEL_KEY = ["subject_id", "charttime"]
 
 
+# What selection, exposure and summaries read of a panel, beside its specimen.
+CORE_COLUMNS = ["lactate", "pco2", "ph", "po2"]
+
+
+def core_panels(labevents: DataFrame) -> DataFrame:
+    """Panels per (subject, sample time) with the specimen and the few values that the study reads."""
+    wanted = ["specimen", *CORE_COLUMNS]
+    return features.pivot_measurements(
+        labevents, PANEL_KEY, "itemid", {i: c for i, c in K.GAS_NUMERIC_ITEMS.items() if c in wanted},
+        {i: c for i, c in K.GAS_TEXT_ITEMS.items() if c in wanted}, order=wanted)
+
+
 def gas_panels(labevents: DataFrame) -> DataFrame:
     """Wide blood-gas panels per (subject, sample time), any specimen."""
     return features.pivot_measurements(
@@ -41,7 +53,7 @@ def arterial_panels(panels: DataFrame, stays: DataFrame, bounded: bool = False)
     paired = joins.attach_measurements(
         stays.select(*cols), art, key="subject_id", bounded=bounded,
         before_hours=K.GAS_WINDOW_BEFORE_HOURS)
-    return paired.select("subject_id", "icustay_id", "charttime", *K.PANEL_COLUMNS)
+    return paired.select("subject_id", "icustay_id", "charttime", *[c for c in panels.columns if c not in PANEL_KEY])
 
 
 def suspected_infection(stays: DataFrame, micro: DataFrame, orders: DataFrame,
@@ -194,7 +206,12 @@ class Study:
 
     @cached_property
     def arterial_gas_panels(self) -> DataFrame:
-        return self._stage(arterial_panels(self.panels, self.stays), "arterial_gas_panels")
+        return arterial_panels(self.panels, self.stays)
+
+    @cached_property
+    def core_gas_panels(self) -> DataFrame:
+        """The arterial panels with the core values only; all later steps start from them."""
+        return self._stage(arterial_panels(core_panels(self.t.labevents), self.stays), "core_gas_panels")
 
     @cached_property
     def bounded_gas_panels(self) -> DataFrame:
@@ -211,7 +228,7 @@ class Study:
 
     @cached_property
     def gas_extremes(self) -> DataFrame:
-        return first_day_gas_extremes(self.stays, self.arterial_gas_panels)
+        return first_day_gas_extremes(self.stays, self.core_gas_panels)
 
     @cached_property
     def vasopressors(self) -> DataFrame:
@@ -266,6 +283,19 @@ class Study:
                                  F.col("flag_infection").cast("int"),
                                  F.col("flag_sepsis").cast("int"), F.col("flag_shock").cast("int"))
 
+    @cached_property
+    def stay_features(self) -> DataFrame:
+        """Every unit stay with all its facts, features and selection flags."""
+        people = self.t.patients.select("subject_id", "gender", "dob", "dod", "expire_flag")
+        types = self.t.admissions.select("hadm_id", "admission_type")
+        spine = self.stays.join(people, "subject_id", "left").join(types, "hadm_id", "left")
+        return joins.assemble_features(spine, [
+            self.infection.drop("infection"), self.gas_extremes, self.vasopressors, self.outcomes,
+            self.t.stay_scores.drop("weight", "height"), self.comorbidities, self.nosocomial,
+            self.staged_flags.select("icustay_id", *[F.col(f"flag_{c}").cast("int") for c in (
+                "include", "infection", "sepsis", "shock")]),
+        ], "icustay_id")
+
     # -- selection ------------------------------------------------------------
     @cached_property
     def septic_stays(self) -> DataFrame:
@@ -278,6 +308,11 @@ class Study:
         p = self.arterial_gas_panels.join(self.septic_stays, "icustay_id", "inner")
         return p.select("subject_id", "icustay_id", "charttime", *K.PANEL_COLUMNS, "flag_shock")
 
+    @cached_property
+    def sepsis_po2(self) -> DataFrame:
+        """The pO2 readings of the eligible septic stays."""
+        return self.po2_readings().join(self.septic_stays, "icustay_id", "left_semi")
+
     @cached_property
     def excluded_ids(self) -> DataFrame:
         return parse_id_lines(self.t.review_exclusions)
@@ -296,7 +331,7 @@ class Study:
 
     # -- exposure -------------------------------------------------------------
     def po2_readings(self) -> DataFrame:
-        return self.arterial_gas_panels.select("icustay_id", "charttime", "po2")
+        return self.core_gas_panels.select("icustay_id", "charttime", "po2")
 
     def twa_po2(self, stays: DataFrame | None = None, tail: str = "drop") -> DataFrame:
         spine = (stays if stays is not None else self.stays).select("icustay_id", "intime")
@@ -326,7 +361,7 @@ class Study:
     # -- analysis frame -------------------------------------------------------
     @cached_property
     def po2_summary(self) -> DataFrame:
-        p = self.sepsis_gas_panels.select("icustay_id", "charttime", "po2").join(
+        p = self.sepsis_po2.join(
             self.stays.select("icustay_id", "intime"), "icustay_id", "inner")
         s = features.series_summary(p, "icustay_id", "charttime", "po2",
                                     until=F.col("charttime") <= plus_hours("intime", K.FIRST_DAY_HOURS),
