@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.functions.distributions import chi_square_sf, f_sf
 from vitalspark.operators import compare, derive, joins, profile, reshape, survival, temporal
-from vitalspark.operators.windows import running_sums
+from vitalspark.operators.windows import quartiles, running_sums
 from vitalspark.plans.study import exposure_arm, suspected_infection
 from vitalspark.streaming.upsert import create_table, read_table, upsert
 
@@ -148,7 +149,7 @@ def test_kruskal_wallis(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("b", 2.0), ("b", 3.0), ("b", 4.0)],
                                "g string, v double")
     long = df.select(F.lit("v").alias("variable"), F.col("g").alias("stratum"), F.col("v").alias("value"))
-    r = compare.kruskal_wallis(long).first()
+    r = compare.kruskal_wallis(long, ["a", "b"]).first()
     assert round(r["statistic"], 4) == 2.6344
     assert abs(r["p_value"] - chi_square_sf(2.6344, 1)) < 1e-4
 
@@ -200,7 +201,7 @@ def test_running_sums_match_plain_cumsum(spark):
     rnd = random.Random(3)
     rows = [(g, float(i), rnd.randint(0, 5)) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t double, v int")
-    from vitalspark.operators.windows import running_sums
+    from vitalspark.operators.windows import quartiles, running_sums
     got = {(r["g"], r["t"]): (r["v_cum"], r["v_from"]) for r in running_sums(df, ["g"], "t", ["v"], buckets=7).collect()}
     for g in ("a", "b"):
         vals = [v for gg, _, v in rows if gg == g]
@@ -355,3 +356,22 @@ def test_merged_intervals(spark):
     assert [(r["k"], r["period"], r["start"], r["end"], sorted(r["labels"])) for r in got] == [
         (1, 1, at(0), at(10), ["a", "b", "c"]), (1, 2, at(12), at(13), ["a"]),
         (2, 1, at(20), at(80), ["a", "b"]), (2, 2, at(81), None, ["a", "b"])]
+
+
+@pytest.mark.parametrize("buckets", [1, 40])
+def test_quartiles_from_running_counts(spark, buckets):
+    draw = np.random.default_rng(buckets)
+    values = {"a": np.round(draw.normal(0, 10, 501), 1), "b": np.round(draw.normal(5, 3, 230)), "c": np.array([4.5])}
+    df = spark.createDataFrame([(k, float(x)) for k, v in values.items() for x in v], "k string, x double")
+    counts = df.groupBy("k", "x").agg(F.count("*").alias("n"), F.count_if(F.col("x") > 100).alias("none"))
+    ranked = running_sums(counts, ["k"], "x", ["n", "none"], buckets=buckets)
+    found = {(r["k"], r["stratum"]): r for r in quartiles(ranked, "k", "x", {"all": "n", "above": "none"}).collect()}
+    for k, v in values.items():
+        assert [found[k, "all"][q] for q in ("q1", "median", "q3")] == pytest.approx(list(np.quantile(v, [0.25, 0.5, 0.75])))
+        assert found[k, "above"]["median"] is None
+
+
+def test_numeric_profile(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None), (float("nan"), None)], "a double, b double")
+    found = {r["variable"]: tuple(r)[1:] for r in profile.numeric_profile(df, ["a", "b"]).collect()}
+    assert found == {"a": (1, 1.0, 1.5, 2.0, pytest.approx(7 / 3), 3.0, 4.0), "b": (4, *[None] * 6)}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.columns import nan_to_null
 from vitalspark.functions.distributions import Z975, chi_square_p, f_p, normal_p
 from vitalspark.operators.reshape import melt
-from vitalspark.operators.windows import running_sums
+from vitalspark.operators.windows import QUARTILES, quartile_rows, quartile_sums, running_sums
 
 TABLE_COLUMNS = ["variable", "level", "stratum", "n", "mean", "sd", "median", "q1", "q3",
                  "count", "pct", "test", "p_value"]
@@ -33,35 +33,43 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .withColumn("value", nan_to_null("value")).where(F.col("value").isNotNull())
 
 
-def kruskal_wallis(long: DataFrame) -> DataFrame:
-    """Tie-corrected Kruskal-Wallis H per variable over (variable, stratum, value) rows.
+def ranked_values(long: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The distinct values of each variable with running counts over all rows (n) and each stratum (n0, n1, ...)."""
+    counts = long.groupBy("variable", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col("stratum") == s).alias(f"n{i}") for i, s in enumerate(strata)])
+    return running_sums(counts, ["variable"], "value", ["n", *[f"n{i}" for i in range(len(strata))]])
 
-    Mid-ranks come from counts per distinct value and a running sum over
-    the distinct values of each variable, so no task ever sorts a whole
-    column.
+
+def rank_test(ranked: DataFrame, strata: int, also: Sequence[Column] = ()) -> DataFrame:
+    """Tie-corrected Kruskal-Wallis H per variable over the rows of ``ranked_values``.
+
+    Mid-ranks come from the running counts, so no task ever sorts a whole
+    column. Strata without values do not count. ``also`` names further
+    aggregates to take in the same pass.
     """
-    cells = long.groupBy("variable", "value", "stratum").agg(F.count(F.lit(1)).alias("c"))
-    per_value = cells.groupBy("variable", "value").agg(F.sum("c").alias("t"))
-    ranked = running_sums(per_value, ["variable"], "value", ["t"])
-    ranked = ranked.select("variable", "value", "t",
-                           (F.col("t_cum") - (F.col("t") - 1) / 2.0).alias("midrank"))
-    sums = (cells.join(ranked, ["variable", "value"], "inner")
-            .groupBy("variable", "stratum")
-            .agg(F.sum("c").alias("n_s"), F.sum(F.col("c") * F.col("midrank")).alias("r_s")))
-    ties = ranked.groupBy("variable").agg(
-        F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("tie"), F.sum("t").alias("N"))
-    stat = (sums.groupBy("variable").agg(
-        F.sum(F.col("r_s") * F.col("r_s") / F.col("n_s")).alias("rr"),
-        F.count(F.lit(1)).alias("k"))
-        .join(ties, "variable", "inner"))
-    n = F.col("N").cast("double")
-    h0 = 12.0 / (n * (n + 1)) * F.col("rr") - 3.0 * (n + 1)
-    corr = 1.0 - F.col("tie") / (n * n * n - n)
-    h = F.when((F.col("k") >= 2) & (corr > 0), h0 / corr)
-    out = stat.select("variable", h.alias("statistic"), (F.col("k") - 1).alias("df"))
+    n, midrank = F.col("n"), F.col("n_cum") - (F.col("n") - 1) / 2.0
+    sums = ranked.groupBy("variable").agg(
+        F.sum(F.pow(n, 3) - n).alias("tie"), F.sum("n").cast("double").alias("N"),
+        *[F.sum(f"n{i}").alias(f"size{i}") for i in range(strata)],
+        *[F.sum(F.col(f"n{i}") * midrank).alias(f"ranks{i}") for i in range(strata)], *also)
+    rr, k = F.lit(0.0), F.lit(0)
+    for i in range(strata):
+        held = F.col(f"size{i}") > 0
+        rr = rr + F.when(held, F.col(f"ranks{i}") ** 2 / F.col(f"size{i}")).otherwise(0.0)
+        k = k + held.cast("int")
+    n = F.col("N")
+    h0 = 12.0 / (n * (n + 1)) * rr - 3.0 * (n + 1)
+    corr = F.when(n > 1, 1.0 - F.col("tie") / (n * n * n - n))
+    out = sums.withColumns({"statistic": F.when((k >= 2) & (corr > 0), h0 / corr), "df": k - 1})
     return out.withColumn("p_value", chi_square_p(F.col("statistic"), F.col("df")))
 
 
+def kruskal_wallis(long: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Tie-corrected Kruskal-Wallis test per variable over (variable, stratum, value) rows."""
+    return rank_test(ranked_values(long, strata), len(strata))
+
+
 def one_way_anova(long: DataFrame) -> DataFrame:
     """Equal-variance F test per variable over (variable, stratum, value) rows."""
     g = long.groupBy("variable", "stratum").agg(
@@ -146,34 +154,34 @@ def table_one(df: DataFrame, strata: str, levels: Sequence[str], numeric: Sequen
     d = _strata(df, strata, levels)
     parts: list[DataFrame] = []
 
-    def numeric_rows(cols: Sequence[str], test: str, quartiles: bool) -> DataFrame | None:
+    def numeric_rows(cols: Sequence[str], test: str) -> DataFrame | None:
         if not cols:
             return None
         long = _long_numeric(d, cols)
-        q = F.percentile("value", F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
         agg = (long.rollup("variable", "stratum")
                .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-                    F.stddev_samp("value").alias("sd"), q.alias("_q"))
+                    F.stddev_samp("value").alias("sd"))
                .where(F.col("variable").isNotNull()))
         agg = agg.withColumn("stratum", F.coalesce(F.col("stratum"), F.lit("overall")))
         shown = levels + (["overall"] if overall else [])
         grid = d.sparkSession.createDataFrame([(c, s) for c in cols for s in shown],
                                               "variable string, stratum string")
         agg = grid.join(agg, ["variable", "stratum"], "left").fillna(0, ["n"])
-        tests = kruskal_wallis(long) if test == "kruskal" else one_way_anova(long)
-        out = agg.join(tests.select("variable", "p_value"), "variable", "left")
-        nullq = F.lit(None).cast("double")
+        if test == "kruskal":
+            counts = {s: f"n{i}" for i, s in enumerate(levels)} | {"overall": "n"}
+            tests = rank_test(ranked_values(long, levels), len(levels), quartile_sums("value", list(counts.values())))
+            out = agg.join(tests.select("variable", "p_value", quartile_rows(counts)), ["variable", "stratum"], "left")
+        else:
+            tests = one_way_anova(long).select("variable", "p_value")
+            out = agg.join(tests, "variable", "left").withColumns({q: F.lit(None).cast("double") for q in QUARTILES})
         return out.select(
             "variable", F.lit(None).cast("string").alias("level"), "stratum",
-            F.col("n").cast("bigint"), "mean", "sd",
-            (F.col("_q")[0] if quartiles else nullq).cast("double").alias("median"),
-            (F.col("_q")[1] if quartiles else nullq).cast("double").alias("q1"),
-            (F.col("_q")[2] if quartiles else nullq).cast("double").alias("q3"),
+            F.col("n").cast("bigint"), "mean", "sd", "median", "q1", "q3",
             F.lit(None).cast("bigint").alias("count"), F.lit(None).cast("double").alias("pct"),
             F.lit(test).alias("test"), "p_value")
 
     plain = [c for c in numeric if c not in anova]
-    for part in (numeric_rows(plain, "kruskal", True), numeric_rows(list(anova), "anova", False)):
+    for part in (numeric_rows(plain, "kruskal"), numeric_rows(list(anova), "anova")):
         if part is not None:
             parts.append(part)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -153,13 +153,25 @@ def _explode_sids(z: DataFrame, sid_group: dict[int, str]) -> DataFrame:
     return z.withColumn("_sid", F.explode(arr))
 
 
+def _totals(rows: DataFrame, partial: Callable) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per model: sums and maxima over all tasks of the numbers that ``partial`` yields as (g, i, v).
+
+    The executors add them up, so what reaches the driver depends on the
+    models alone and not on the number of partitions.
+    """
+    parts = rows.mapInPandas(partial, "g string, i int, v double").groupBy("g", "i").agg(F.sum("v"), F.max("v"))
+    found: dict[str, list] = {}
+    for g, i, total, top in parts.collect():
+        found.setdefault(g, []).append((i, total, top))
+    return {g: tuple(np.array(sorted(v), float).T[1:]) for g, v in found.items()}
+
+
 def _logit_sums(z: DataFrame, p: int, sid_betas: dict[int, np.ndarray], sid_group: dict[int, str],
                 intercept: bool = True) -> dict[int, tuple[float, np.ndarray, np.ndarray, float]]:
     """For each search id: log-likelihood, gradient, information and max |eta|.
 
     One pass over the partitions: each task turns its Arrow batches into
-    numpy blocks and returns one row of partial sums per search id, so the
-    driver adds #partitions x #searches small rows.
+    numpy blocks and returns partial sums per search id.
     """
     cols = ["_g", "_y"] + [f"z{i}" for i in range(p)]
     groups = {int(k): v for k, v in sid_group.items()}
@@ -194,29 +206,13 @@ def _logit_sums(z: DataFrame, p: int, sid_betas: dict[int, np.ndarray], sid_grou
                     prev[1] = prev[1] + grad
                     prev[2] = prev[2] + info
                     prev[3] = max(prev[3], top)
-        if not acc:
-            return
-        yield pd.DataFrame({"sid": list(acc), "ll": [v[0] for v in acc.values()],
-                            "g": [v[1].tolist() for v in acc.values()],
-                            "h": [v[2].ravel().tolist() for v in acc.values()],
-                            "maxeta": [v[3] for v in acc.values()]})
-
-    schema = "sid long, ll double, g array<double>, h array<double>, maxeta double"
+        for sid, (ll, grad, info, top) in acc.items():
+            values = np.concatenate(([ll], grad, info.ravel(), [top]))
+            yield pd.DataFrame({"g": str(sid), "i": np.arange(len(values)), "v": values})
+
     q = p + (1 if intercept else 0)
-    out: dict[int, list] = {}
-    for r in z.select(*cols).mapInPandas(part, schema).collect():
-        sid = int(r["sid"])
-        g = np.array(r["g"], float)
-        h = np.array(r["h"], float).reshape(q, q)
-        if sid in out:
-            o = out[sid]
-            o[0] += r["ll"]
-            o[1] = o[1] + g
-            o[2] = o[2] + h
-            o[3] = max(o[3], r["maxeta"])
-        else:
-            out[sid] = [float(r["ll"]), g, h, float(r["maxeta"])]
-    return {k: (v[0], v[1], v[2], v[3]) for k, v in out.items()}
+    return {int(sid): (float(s[0]), s[1:q + 1], s[q + 1:-1].reshape(q, q), float(top[-1]))
+            for sid, (s, top) in _totals(z.select(*cols), part).items()}
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> np.ndarray | None:
@@ -477,27 +473,13 @@ def _nb_sums(z: DataFrame, p: int, thetas: dict[str, np.ndarray], h: float):
                     prev[0] += ll
                     prev[1] = prev[1] + grad
                     prev[2] = prev[2] + hess
-        if not acc:
-            return
-        yield pd.DataFrame({"g": list(acc), "ll": [v[0] for v in acc.values()],
-                            "grad": [v[1].tolist() for v in acc.values()],
-                            "hess": [v[2].ravel().tolist() for v in acc.values()]})
+        for name, (ll, grad, hess) in acc.items():
+            values = np.concatenate(([ll], grad, hess.ravel()))
+            yield pd.DataFrame({"g": name, "i": np.arange(len(values)), "v": values})
 
-    schema = "g string, ll double, grad array<double>, hess array<double>"
-    P = p + 2
-    out: dict[str, list] = {}
-    for r in z.select(*cols).mapInPandas(part, schema).collect():
-        ll = float(r["ll"]) if r["ll"] is not None and math.isfinite(r["ll"]) else -math.inf
-        grad = np.array(r["grad"], float)
-        hess = np.array(r["hess"], float).reshape(P, P)
-        if r["g"] in out:
-            o = out[r["g"]]
-            o[0] += ll
-            o[1] = o[1] + grad
-            o[2] = o[2] + hess
-        else:
-            out[r["g"]] = [ll, grad, hess]
-    return out
+    n = p + 2
+    return {name: (float(s[0]) if math.isfinite(s[0]) else -math.inf, s[1:n + 1], s[n + 1:].reshape(n, n))
+            for name, (s, _) in _totals(z.select(*cols), part).items()}
 
 
 def _ascent_step(hess: np.ndarray, grad: np.ndarray) -> np.ndarray | None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import nan_to_null
 from vitalspark.operators.reshape import melt
+from vitalspark.operators.windows import QUARTILES, quartiles, running_sums
 
 PROFILE_SCHEMA = ("variable string, n_missing bigint, min double, q1 double, median double, "
                   "mean double, q3 double, max double")
@@ -28,24 +29,24 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], exact: bool = True,
                     accuracy: int = 10_000) -> DataFrame:
     """Per column: missing count (NULL or NaN), min, quartiles, mean and max.
 
-    ``exact=True`` interpolates linearly at (n - 1) p over all values, which
-    holds every distinct value of a column in memory; ``exact=False`` uses
-    mergeable quantile sketches whose rank error is at most n / accuracy,
-    returning actual values of the column.
+    ``exact=True`` interpolates linearly at (n - 1) p, from running counts over
+    the distinct values; ``exact=False`` uses mergeable quantile sketches
+    whose rank error is at most n / accuracy, returning actual values of the
+    column.
     """
     long = _long_numeric(df, cols)
     v = F.col("value")
+    sketch = [] if exact else [F.percentile_approx(v, list(QUARTILES.values()), accuracy).alias("_q")]
+    out = long.groupBy("variable").agg(
+        F.count_if(v.isNull()).cast("bigint").alias("n_missing"), F.min(v).alias("min"),
+        F.avg(v).alias("mean"), F.max(v).alias("max"), *sketch)
     if exact:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        counts = long.where(v.isNotNull()).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"))
+        ranked = running_sums(counts, ["variable"], "value", ["n"])
+        out = out.join(quartiles(ranked, "variable", "value", {"all": "n"}), "variable", "left")
     else:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    out = long.groupBy("variable").agg(
-        F.count_if(v.isNull()).alias("n_missing"), F.min(v).alias("min"), q.alias("_q"),
-        F.avg(v).alias("mean"), F.max(v).alias("max"))
-    return out.select("variable", F.col("n_missing").cast("bigint"), "min",
-                      F.col("_q")[0].cast("double").alias("q1"),
-                      F.col("_q")[1].cast("double").alias("median"), "mean",
-                      F.col("_q")[2].cast("double").alias("q3"), "max")
+        out = out.withColumns({q: F.col("_q")[i].cast("double") for i, q in enumerate(QUARTILES)})
+    return out.select("variable", "n_missing", "min", "q1", "median", "mean", "q3", "max")
 
 
 def categorical_profile(df: DataFrame, cols: Sequence[str], places: int = 2) -> DataFrame:

@@ -10,13 +10,12 @@ partitioned by bucket. Work per task is about rows / buckets.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def bucket_count(rows: int) -> int:
     """Buckets for so many ordered rows: their number and size both grow with the square root."""
     return max(1, math.isqrt(rows) // 70)
@@ -85,3 +84,38 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Seque
         cols[f"{v}{suffix_from}"] = F.col(f"_g_{v}") - cum + F.col(v)
     out = j.withColumns(cols)
     return out.drop("_bucket", *[f"_o_{v}" for v in values], *[f"_g_{v}" for v in values])
+
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def quartile_sums(value: str, counts: Sequence[str]) -> list[Column]:
+    """Aggregates that ``quartile_rows`` turns into rows, over distinct values with their running counts.
+
+    A quartile, interpolated linearly at (n - 1) p, lies between the first
+    values whose running counts reach its two ranks, so no task holds a whole
+    column.
+    """
+    aggs = []
+    for c in counts:
+        seen = F.col(f"{c}_cum")
+        n = seen + F.col(f"{c}_from") - F.col(c)
+        for name, p in QUARTILES.items():
+            at = (n - 1) * p
+            low, high = (F.min(F.when((n > 0) & (seen > rank), F.col(value))) for rank in (F.floor(at), F.ceil(at)))
+            aggs.append((low + (high - low) * F.max(at - F.floor(at))).alias(f"{name}_{c}"))
+    return aggs
+
+
+def quartile_rows(counts: Mapping[str, str], label: str = "stratum") -> Column:
+    """One row (label, q1, median, q3) for each label; ``counts`` maps it to its count column."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(name).alias(label), *[F.col(f"{q}_{c}").alias(q) for q in QUARTILES])
+        for name, c in counts.items()]))
+
+
+def quartiles(ranked: DataFrame, group: str, value: str, counts: Mapping[str, str],
+              label: str = "stratum") -> DataFrame:
+    """Quartiles per group from the rows of ``running_sums``: (group, label, q1, median, q3)."""
+    sums = ranked.groupBy(group).agg(*quartile_sums(value, list(counts.values())))
+    return sums.select(group, quartile_rows(counts, label))

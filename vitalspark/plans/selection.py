@@ -135,7 +135,7 @@ def source_label_template(spark: SparkSession, base: str) -> DataFrame:
     sheet = shock.select("subject_id", "icustay_id", "hadm_id",
                          *[F.lit(None).cast("int").alias(c) for c in SOURCE_FLAGS])
     out = work_folder(spark, "source_label_template")
-    stored = materialize(sheet.orderBy("subject_id", "icustay_id").coalesce(1), f"{out}/infectious_sources")
+    stored = materialize(sheet.orderBy("subject_id", "icustay_id"), f"{out}/infectious_sources")
     return stored.orderBy("subject_id", "icustay_id")
 
 
