@@ -51,6 +51,19 @@ def test_lines_that_many_documents_share(spark):
     assert clean == {i: prose(i, 100) if i != 2 else docs[2][1] for i in range(40)}
 
 
+def test_near_copies_are_not_boilerplate(spark):
+    def copy(i):
+        lines = prose(500, 200).split("\n")
+        lines[i % len(lines)] += f" edit{i}"
+        return "\n".join(lines)
+
+    banner = "Menu Home About"
+    others = [(i, f"{banner}\n{prose(i, 100)}") for i in range(100, 160)]
+    found = {r.id: r for r in line_rules.quality_rules(table(spark, [(i, copy(i)) for i in range(200, 260)] + others)).collect()}
+    assert all(found[i].kept and found[i].removed_lines is None for i in range(200, 260))
+    assert all(found[i].kept and len(found[i].removed_lines) == 1 for i, _ in others)
+
+
 def test_secrets(spark):
     # The credentials below are made up for the test.
     key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=40))

@@ -1,9 +1,11 @@
 """Quality rules on word statistics and on lines that many documents of a host share.
 
 Lines are normalised and hashed, and for each host the distinct documents
-that hold a line are counted (exact copies count once). A line above the
-host's limit is boilerplate and is removed; a document that loses most of its
-characters this way is rejected, as are very short and very repetitive ones.
+that hold a line are counted. Exact copies count once, and a group of near
+copies counts as a few documents at most, however large it is; otherwise its
+own text would pass for boilerplate. A line above the host's limit is
+boilerplate and is removed; a document that loses most of its characters this
+way is rejected, as are very short and very repetitive ones.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ MAX_REPEAT_PERCENT = 50
 LINE_SHARE = 0.1  # a line in more than this share of a host's distinct documents is boilerplate
 LINE_FLOOR = 20   # ... if so many distinct documents hold it at least
 MIN_LEFT = 0.3    # a document keeps this share of its characters or is rejected
+BANDS = 8         # parts of a text's word triples; near copies agree on one at least (a power of two below LINE_FLOOR)
+BAND_SIZES = 5, 16  # triples that a part needs to count, and those that it is compared by
 
 
 def line_key(line: Column) -> Column:
@@ -26,6 +30,18 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), SPACE, " ")))
 
 
+def _bands(grams: str) -> Column:
+    """One hash for each part of the word triples, of its smallest ones.
+
+    An edit changes the few parts that its triples fall in. Texts that share
+    only some lines differ in every part.
+    """
+    least, most = BAND_SIZES
+    parts = F.transform(F.array(*map(F.lit, range(BANDS))), lambda i: F.slice(F.sort_array(F.array_distinct(
+        F.filter(grams, lambda h: h.bitwiseAND(F.lit(BANDS - 1)) == i))), 1, most))
+    return F.transform(F.filter(parts, lambda part: F.size(part) >= least), lambda part: F.xxhash64(part))
+
+
 def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Counts within each text, and its distinct lines as (key, chars)."""
     words = (docs.select(
@@ -56,10 +72,26 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.xxhash64("text").alias("content"),
+        F.xxhash64("text").alias("content"), _bands("grams").alias("bands"),
         F.transform("lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"))).alias("lines"))
 
 
+def near_copies_as_one(measured: DataFrame) -> DataFrame:
+    """The rows with ``content`` replaced by the smallest one that shares a band on the same host.
+
+    All members of a group that agree with its common text on some band get
+    one of at most ``BANDS`` values.
+    """
+    bands = measured.select("row", "host", "content", F.explode("bands").alias("band"))
+    # Written first, so that the join deals both sides anew and can split a common band.
+    shared = staged(bands.groupBy("host", "band").agg(F.min("content").alias("first"), F.max("content").alias("last"))
+                    .where("first != last").select("host", "band", "first"), "line_rules_bands")
+    first = staged(bands.join(shared, ["host", "band"]).groupBy("row").agg(F.min("first").alias("first")),
+                   "line_rules_copies")
+    return (measured.join(first, "row", "left").withColumn("content", F.coalesce("first", "content"))
+            .drop("first", "bands"))
+
+
 def boilerplate(measured: DataFrame, share: float, floor: int) -> DataFrame:
     """(host, key) of the lines in more distinct documents of a host than its limit allows."""
     lines = measured.select("host", "content", F.explode(F.array_distinct("lines.key")).alias("key"))
@@ -79,7 +111,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     measured = staged(_measured(docs, id_col, text_col, host_col), "line_rules")
     lines = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
-    removed = (lines.join(boilerplate(measured, share, floor), ["host", "key"])
+    removed = (lines.join(boilerplate(near_copies_as_one(measured), share, floor), ["host", "key"])
                .groupBy("row").agg(F.sum("chars").alias("gone"), F.collect_set("key").alias("removed_lines")))
     chars = F.aggregate("lines", F.lit(0), lambda s, x: s + x["chars"])
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -88,7 +120,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return (measured.join(removed, "row", "left")
             .withColumn("base_failed", base_failed).withColumn("left_share", left)
             .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
-            .drop("row", "host", "content", "lines", "gone"))
+            .drop("row", "host", "content", "bands", "lines", "gone"))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
