@@ -81,6 +81,17 @@ def test_secrets(spark):
         secret_scan.redact(text, spans) if i == 30 else t for i, t in docs)
 
 
+def test_secrets_set_without_spaces():
+    # The credentials below are made up for the test.
+    key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=40))
+    scan = secret_scan.Scanner().spans
+    for name in ("ENCRYPTION_KEY", "private_key", "MY_SERVICE_2_ENCRYPTION_KEY"):
+        for value in (key, key + "=="):
+            text = f"export {name}={value}\n"
+            assert [(k, text[a:b]) for k, a, b in scan(text)] == [("novel", value)]
+    assert scan("export MY_SERVICE_2_ENCRYPTION_KEY=default_user_name_version2") == []
+
+
 def test_licenses(spark):
     docs = [*TEXTS, (40, "Released under the MIT License. UNDER THE MIT-LICENSE"), (41, "Apache License, Version 2.0"),
             (42, "GNU Lesser General Public License v3"), (43, "SPDX-License-Identifier: BSD-3-Clause"), (44, "a mit of licence")]

@@ -29,7 +29,9 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16    # characters of a candidate
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+PART = re.compile(r"[^=]+(?:=+$)?")  # of a candidate: a name before "=", or a value with its padding
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.DOTALL)
 SENSITIVE = re.compile(r"(?i:key|secret|token|passw|pwd|credential|auth|bearer|private|signature|session|webhook|access)", re.ASCII)
 REACH = 48       # characters before a candidate in which a sensitive word counts
@@ -66,6 +68,11 @@ class Scanner:
         whole = self.compress((before + after + text[start:end]).encode())
         return (len(whole) - len(self.compress((before + after).encode()))) / (end - start)
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        """Whether a string has letters and digits, follows a sensitive word and is new to the compressor."""
+        return bool(MIXED.search(text, start, end) and SENSITIVE.search(text, max(0, start - REACH), start)
+                    and self.added(text, start, end) >= self.novelty)
+
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) in code points, by start and then kind."""
         found = []
@@ -81,10 +88,14 @@ class Scanner:
             start, end = m.span()
             while at < len(known) and known[at][1] <= start:
                 at += 1
-            if (at == len(known) or known[at][0] >= end) and MIXED.search(m[0]) \
-                    and SENSITIVE.search(text, max(0, start - REACH), start) \
-                    and self.added(text, start, end) >= self.novelty:
-                found.append(("novel", start, end))
+            if at < len(known) and known[at][0] < end:
+                continue
+            # In NAME=value the name tells what the value is; only the value is measured.
+            parts = [(start + p.start(), start + p.end()) for p in PART.finditer(m[0]) if len(p[0]) >= SHORTEST]
+            novel = [p for p in parts if self.is_novel(text, *p)]
+            if not novel and parts != [(start, end)] and self.is_novel(text, start, end):
+                novel = [(start, end)]
+            found += [("novel", *p) for p in novel]
         return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
