@@ -92,6 +92,14 @@ def test_secrets_set_without_spaces():
     assert scan("export MY_SERVICE_2_ENCRYPTION_KEY=default_user_name_version2") == []
 
 
+def test_secrets_that_stand_twice():
+    # The credential below is made up for the test.
+    key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=40))
+    for gap in (1, 190, 215, 230, 300):  # the edge of the surroundings may cut the other place
+        text = f"auth key {key}\n{'and so on ' * 40}"[:50 + gap] + f" auth key {key}"
+        assert [(k, text[a:b]) for k, a, b in secret_scan.Scanner().spans(text)] == [("novel", key)] * 2
+
+
 def test_licenses(spark):
     docs = [*TEXTS, (40, "Released under the MIT License. UNDER THE MIT-LICENSE"), (41, "Apache License, Version 2.0"),
             (42, "GNU Lesser General Public License v3"), (43, "SPDX-License-Identifier: BSD-3-Clause"), (44, "a mit of licence")]

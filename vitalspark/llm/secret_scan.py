@@ -63,10 +63,13 @@ class Scanner:
         self.novelty = novelty
 
     def added(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes per character that a string adds to its surroundings."""
-        before, after = text[max(0, start - AROUND):start], text[end:end + AROUND]
-        whole = self.compress((before + after + text[start:end]).encode())
-        return (len(whole) - len(self.compress((before + after).encode()))) / (end - start)
+        """Compressed bytes per character that a string adds to its surroundings, other places of it blanked out."""
+        string, size = text[start:end], end - start
+        # Far enough to hold whole a place that the edge of the surroundings cuts.
+        before = text[max(0, start - AROUND - size):start].replace(string, " " * size)[-AROUND:]
+        after = text[end:end + AROUND + size].replace(string, " " * size)[:AROUND]
+        whole = self.compress((before + after + string).encode())
+        return (len(whole) - len(self.compress((before + after).encode()))) / size
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         """Whether a string has letters and digits, follows a sensitive word and is new to the compressor."""
