@@ -113,6 +113,14 @@ def test_licenses(spark):
             assert found[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(t or "")))
 
 
+def test_licenses_named_without_other_license_words():
+    scan = license_scan.Scanner().scan
+    for text, label in (("Distributed under the terms of the GPL v2", "gpl-2"), ("https://www.mozilla.org/MPL/MPL-1.1", "mpl-1.1"),
+                        ("http://scripts.sil.org/OFL", "ofl-1.1"), ("Licensed under the GFDL", "gfdl"),
+                        ("Altered source versions must be plainly marked as such, and must not be misrepresented", "zlib")):
+        assert [d[0] for d in scan(text)[2]] == [label]
+
+
 def test_token_round_trip(spark):
     path = vocabulary("word_bpe_49k.json")
     library, docs = Tokenizer.from_file(path), [*TEXTS, *SPECIAL]

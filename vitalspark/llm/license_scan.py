@@ -41,7 +41,7 @@ lgpl-2.1 | (?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v)?2 1 |
 lgpl-3 | (?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v)?3(?: 0)? | lgpl 3 0(?: only| or later)? | gnu org licenses lgpl 3 0 | lgpl, lesser
 lgpl | (?:gnu lgpl|gnu lesser general public license|gnu library general public license) | lgpl | gnu org licenses lgpl | gnu
 agpl-3 | (?:gnu )?(?:agpl|affero general public license) ?(?:version |v)?3(?: 0)? | agpl 3 0(?: only| or later)? | gnu org licenses agpl 3 0 | agpl, affero
-gfdl | (?:gfdl|gnu free documentation license) | gfdl 1 [123](?: only| or later)? | gnu org licenses fdl | free
+gfdl | (?:gfdl|gnu free documentation license) | gfdl 1 [123](?: only| or later)? | gnu org licenses fdl | gfdl, free documentation
 mpl-1.1 | mozilla public license (?:version |v)?1 1 | mpl 1 1 | mozilla org mpl mpl 1 1 | mozilla
 mpl-2 | mozilla public license(?: version| v)?(?: ?2(?: 0)?)? | mpl 2 0 | mozilla org (?:en us )?mpl 2 0 | mozilla
 epl-1 | eclipse public license (?:version |v)?1(?: 0)? | epl 1 0 | eclipse org legal epl v10 | eclipse
@@ -96,9 +96,6 @@ apache-2 | you may not use this file except in compliance with the license | com
 cc0-1 | has waived all copyright and related or neighboring rights | waived
 """
 
-GATES = (b"licen", b"spdx", b"copyright", b"creative", b"cc by", b"cc0", b"hereby", b"redistribut", b"wtfpl",
-         b"unencumbered", b"waived", b"creativecommons", b"released under", b"endorse", b"advertising")
-
 
 class Rule(NamedTuple):
     label: str
@@ -137,14 +134,13 @@ _WORD_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
 class Scanner:
     def __init__(self) -> None:
         self.rules = rules()
+        self.keywords = {k for r in self.rules for k in r.keywords}
         self.phrases = [(f" {p} ".encode(), label) for p, label in PHRASES.items()]
 
     def scan(self, text: str) -> tuple[int, list[tuple[str, int]], list[tuple[str, int, int, float]]]:
         """Number of words; (label, word) of each phrase; (label, start, end, confidence) in words of each detection."""
         words = text.encode().translate(_WORD_BYTES).split()
         joined = b" ".join(words)
-        if not any(g in joined for g in GATES):
-            return len(words), [], []
         padded = b" " + joined + b" "
         places = []
         for phrase, label in self.phrases:
@@ -152,8 +148,9 @@ class Scanner:
             while at >= 0:
                 places.append((label, padded.count(b" ", 0, at)))
                 at = padded.find(phrase, at + 1)
+        held = {k for k in self.keywords if k in joined}
         hits = [(r.priority, m.start(), m.end(), r.label, r.confidence)
-                for r in self.rules if any(k in joined for k in r.keywords)
+                for r in self.rules if not held.isdisjoint(r.keywords)
                 for m in r.pattern.finditer(joined)]
         hits.sort(key=lambda h: (-h[0], h[1] - h[2], h[1], h[3]))
         kept = []
