@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.samples import TEXTS, folded, plain, table, words
+from tests.llm.samples import TEXTS, folded, plain, prose, table, words
 from vitalspark.llm import exact, passages, simhash
 
 
@@ -109,6 +109,16 @@ def test_shared_passages(spark):
     assert {9, 10, None} <= set(found) and 11 not in found
 
 
+def test_passages_with_a_frequent_end(spark):
+    docs = []
+    for k in range(6):
+        passage = words(prose(k, 70))[:60]
+        docs += [(100 * k + i, " ".join([f"x{k}y{i}", *passage, end, f"x{k}y{i}"])) for i, end in ((0, "aa"), (1, "zz"))]
+        docs += [(100 * k + i, " ".join([f"x{k}y{i}", *passage[12:], f"m{i}"])) for i in range(2, 30)]
+    found = {(r.id, r.start, r.end) for r in passages.shared_passages(table(spark, docs)).collect()}
+    assert found == {(100 * k + i, 1, 61) for k in range(6) for i in (0, 1)}
+
+
 def test_empty_tables(spark):
     none = table(spark, TEXTS[:1]).limit(0)
     for run in (exact.exact_duplicates, exact.drop_exact_duplicates, simhash.near_duplicates,

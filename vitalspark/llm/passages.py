@@ -7,6 +7,11 @@ dropped, the others carry the words after and before them. The suffixes are
 sorted as a whole by range partitions, each is compared with its neighbour
 from another document, and the match is extended to both sides. Rows at the
 edges of a partition are compared once more with those across the edge.
+
+Neighbours miss a passage whose end is frequent elsewhere, as other documents
+then sort between those that share all of it. So each window of ``MIN_WORDS``
+words around a kept place is hashed too, and those that occur in several
+documents are added.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ GRAM = 16                      # words that a minimiser hashes
 WINDOW = MIN_WORDS - GRAM + 1  # neighbouring n-grams of which one at least is kept
 KNOWN = 300_000                # word hashes a task remembers before it starts anew
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, GRAM, dtype=np.uint64) * 2 + 1
+_WINDOW_FACTORS = np.random.default_rng(12).integers(0, 2**63, MIN_WORDS, dtype=np.uint64) * 2 + 1
 
 
 class _Hashes(dict):
@@ -39,16 +45,31 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_FOLD).split()
 
 
+def _runs(hashed: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of as many words as there are factors."""
+    n = len(hashed) - len(factors) + 1
+    runs = np.zeros(n, np.uint64)
+    for i, factor in enumerate(factors):
+        runs += hashed[i:i + n] * factor
+    return runs ^ (runs >> np.uint64(32))
+
+
+def windows_around(words: list[bytes], places: list[int], hashes: dict[bytes, int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the sorted places the start of its first window and the hashes of its windows, each window once."""
+    runs = _runs(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), _WINDOW_FACTORS).view(np.int64)
+    done = 0
+    for place in places:
+        # A place also stands for equal ones up to half a window after it.
+        first, done = max(done, place - WINDOW + 1), max(done, min(len(runs), place + WINDOW // 2 + 1))
+        yield first, runs[first:done]
+
+
 def anchors(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Places and n-gram hashes of the kept suffixes of one document."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    n = len(words) - GRAM + 1
-    grams = np.zeros(n, np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        grams += hashed[i:i + n] * factor
-    grams ^= grams >> np.uint64(32)
+    grams = _runs(hashed, _FACTORS)
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     # Where words repeat over and over many places tie; one in half a window is enough.
@@ -157,29 +178,40 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                  ["doc", "place", "gram"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
         for batch in batches:
             for part in slices(batch, "text", 500_000):
+                if len(hashes) > KNOWN:
+                    hashes.clear()
                 out = []
                 for doc, number, text, at in zip(*(part.column(c).to_pylist() for c in ("doc", "id", "text", "places"))):
                     words = words_of(text)
-                    out += [(*context(words, p), doc, number, p) for p in at]
-                types = [pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+                    at.sort()
+                    out += [(*context(words, p), doc, number, p, *w) for p, w in zip(at, windows_around(words, at, hashes))]
+                types = [pa.binary(), pa.binary(), *[pa.int64()] * 4, pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                                 ["after", "before", "doc", "id", "place"])
+                                                 ["after", "before", "doc", "id", "place", "first", "windows"])
 
     kept = staged(texts.select("doc", "text").mapInArrow(places, "doc long, place long, gram long"), "passage_places")
     # Written first, so that the join below deals both sides anew and can split a common n-gram.
     repeated = staged(kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
                       .where("a != b").select("gram"), "passage_grams")
     live = kept.join(repeated, "gram", "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places"))
-    suffixes = staged(texts.join(live, "doc").select("doc", "id", "text", "places").mapInArrow(contexts, _SUFFIX),
-                      "passage_suffixes")
+    suffixes = staged(texts.join(live, "doc").select("doc", "id", "text", "places").mapInArrow(
+        contexts, f"{_SUFFIX}, first long, windows array<long>"), "passage_suffixes")
     order = ["after", "before", "doc", "place"]
-    found = staged(_compare(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)), "passage_matches")
+    found = staged(_compare(suffixes.select("after", "before", "doc", "id", "place").repartitionByRange(*order).sortWithinPartitions(*order)), "passage_matches")
     # A few suffixes for each partition, however many there are in all.
     edges = _compare(found.where("start is null").select("after", "before", "doc", "id", "place")
                      .coalesce(1).sortWithinPartitions(*order))
-    spans = found.unionByName(edges).where("start is not null").select("doc", "id", "start", "end").distinct()
+    windows = suffixes.select("doc", "id", "first", F.posexplode("windows").alias("i", "window")).select(
+        "window", "doc", "id", (F.col("first") + F.col("i")).alias("start"))
+    common = staged(windows.groupBy("window").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                    .where("a != b").select("window"), "passage_windows")
+    whole = windows.join(common, "window", "left_semi").select(
+        "doc", "id", "start", (F.col("start") + MIN_WORDS).alias("end"))
+    spans = (found.unionByName(edges).where("start is not null").select("doc", "id", "start", "end").distinct()
+             .unionByName(whole))
     earlier = Window.partitionBy("doc", "id").orderBy("start", "end")
     before = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (spans.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1))
