@@ -119,6 +119,14 @@ def test_passages_with_a_frequent_end(spark):
     assert found == {(100 * k + i, 1, 61) for k in range(6) for i in (0, 1)}
 
 
+def test_suffixes_before_a_partition_edge_meet_the_next_document():
+    passage = b"w " * 50
+    parts = [[(b"a ", b"", 7, 7, 0), (b"b ", b"", 8, 8, 0), (passage, b"", 1, 1, 0)],
+             [(passage, b"a", 1, 1, 100), (passage, b"b", 2, 2, 0), (b"x ", b"", 3, 3, 0), (b"y ", b"", 4, 4, 0), (b"z ", b"", 5, 5, 0)]]
+    edges = sorted({row for part in parts for row in passages.neighbours(part) if len(row) == 5})
+    assert (1, 1, 0, 50) in set(passages.neighbours(edges))
+
+
 def test_empty_tables(spark):
     none = table(spark, TEXTS[:1]).limit(0)
     for run in (exact.exact_duplicates, exact.drop_exact_duplicates, simhash.near_duplicates,

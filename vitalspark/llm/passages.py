@@ -118,6 +118,8 @@ def neighbours(rows: Iterable[Suffix]) -> Iterator[tuple[int, int, int, int] | S
                 yield from match(mate, row)
                 if other is None:
                     yield mate
+            if other is None:
+                yield row
             other, block = block[-1], [row]
         else:
             if other is not None:
