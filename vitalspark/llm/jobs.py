@@ -1,4 +1,4 @@
-"""One function of (session, table folder) per corpus result over the ``documents`` table."""
+"""One function of (session, table folder) per corpus result over the tables of a folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm import (
-    cotraining, exact, license_scan, line_rules, packing, passages, secret_scan, sharding, simhash, word_bpe)
+    cotraining, exact, filter_audit, license_scan, line_rules, main_text, packing, passages, secret_scan, sharding, simhash, word_bpe)
 from vitalspark.llm.common import documents
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -62,6 +62,18 @@ def document_licenses(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(score, F.lit(0.0)).alias("score"))
 
 
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, from a model trained on pages of many layouts."""
+    model = main_text.train(main_text.labelled_pages(spark))
+    return main_text.main_texts(spark.read.parquet(f"{base}/pages.parquet"), model).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove in every order that they could run in, by language."""
+    return filter_audit.audit_filters(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
