@@ -274,3 +274,41 @@ def test_weighted_risks_and_balance(spark):
     assert (smd["smd_before"], smd["smd_after"]) == pytest.approx((4 / scale, (17 / 3 - 18 / 8) / scale))
     one_arm = compare.weighted_risks(df.where("arm = 1"), "arm", "w", ["died"]).first()
     assert (one_arm["n_used"], one_arm["risk_treated"], one_arm["std_error"]) == (2, None, None)
+
+
+@pytest.mark.parametrize("days", [1, 3, 400])
+def test_cox_sums_with_times_that_span_partitions(spark, days):
+    draw = np.random.default_rng(days)
+    rows = [(float(draw.integers(days)), int(draw.random() < 0.4), *draw.normal(size=2).tolist()) for _ in range(300)]
+    z = spark.createDataFrame(rows, "time double, _y int, z0 double, z1 double")
+    z = (z.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(7, "time", "row")
+         .sortWithinPartitions(F.desc("time")).drop("row"))
+    beta, h = np.array([0.4, -0.3]), 1e-4
+    ll, grad, info = survival._cox_sums(z, 2, beta)
+    t, d, *x = map(np.array, zip(*rows))
+    at = lambda *move: _efron_numpy(t, d, np.column_stack(x), beta + np.array(move))
+    assert ll == pytest.approx(at(0, 0))
+    assert grad == pytest.approx([(at(h, 0) - at(-h, 0)) / (2 * h), (at(0, h) - at(0, -h)) / (2 * h)], abs=1e-4)
+    assert info[0, 1] == pytest.approx((at(h, -h) + at(-h, h) - at(h, h) - at(-h, -h)) / (4 * h * h), abs=1e-3)
+    assert info[0, 0] == pytest.approx((2 * ll - at(h, 0) - at(-h, 0)) / (h * h), abs=1e-3)
+
+
+def test_cox_without_events_in_one_arm_has_no_estimates(spark):
+    rows = [(float(i % 17 + 1), int(i % 3 == 0 and i % 2 == 0), i % 2, i * 7 % 11) for i in range(200)]
+    fit = survival.cox_regression(spark.createDataFrame(rows, "t double, d int, arm int, x int"), "t", "d", ["arm", "x"])
+    assert not fit.ok and fit.n == 200 and fit.beta is None
+    assert all(r["estimate"] is None for r in survival.cox_rows(fit))
+
+
+def test_cox_steps_shuffle_nothing(spark, monkeypatch):
+    plans = []
+    own = survival._cox_sums
+
+    def seen(z, p, beta):
+        plans.append(z.mapInPandas(lambda batches: batches, z.schema)._jdf.queryExecution().executedPlan().toString())
+        return own(z, p, beta)
+
+    monkeypatch.setattr(survival, "_cox_sums", seen)
+    rows = [(float(i % 17 + 1), int(i % 3 == 0), i % 2) for i in range(100)]
+    assert survival.cox_regression(spark.createDataFrame(rows, "t double, d int, arm int"), "t", "d", ["arm"]).ok
+    assert len(plans) > 2 and all("InMemoryTableScan" in p and "Exchange" not in p.split("InMemoryRelation")[0] for p in plans)

@@ -11,6 +11,7 @@ from vitalspark.functions.distributions import chi_square_sf, f_sf
 from vitalspark.operators import compare, derive, joins, profile, reshape, survival, temporal
 from vitalspark.operators.windows import quartiles, running_sums
 from vitalspark.plans.study import exposure_arm, suspected_infection
+from vitalspark.sources import files
 from vitalspark.streaming.upsert import create_table, read_table, upsert
 
 T0 = dt.datetime(2150, 1, 1, 0, 0, 0)
@@ -145,6 +146,35 @@ def test_odds_ratio_and_yates(spark):
     assert round(smd, 4) == 0.2828
 
 
+def test_distance_between_level_shares(spark):
+    def distances(**levels):
+        rows = [(arm, *[x[i] if i < len(x) else None for x in (arms[k] for arms in levels.values())])
+                for k, arm in enumerate("ab") for i in range(10)]
+        df = spark.createDataFrame(rows, "g string, " + ", ".join(f"{name} string" for name in levels))
+        found = compare.standardized_difference(df, "g", "a", "b", [], [], list(levels)).collect()
+        return {r["variable"]: r["smd"] for r in found}
+
+    found = distances(two=("xxyyyyyyyy", "xyyyyyyyyy"), three=("xxxxxyyyzz", "xxxxyyyyzz"), same=("xyz", "xyz"),
+                      apart=("xxy", "zzz"), one=("xx", "xxx"), empty=("", "xy"))
+    assert found.pop("two") == pytest.approx(0.2828, abs=5e-5)
+    assert found.pop("three") == pytest.approx(0.2268, abs=5e-5)
+    assert found.pop("same") == pytest.approx(0, abs=1e-7)
+    assert set(found.values()) == {None}
+
+    p, q = np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.1, 0.2, 0.3, 0.4])
+    spread = (np.diag(p) - np.outer(p, p) + np.diag(q) - np.outer(q, q))[1:, 1:] / 2
+    gap = (p - q)[1:]
+    assert distances(four=("wwwwxxxyyz", "wxxyyyzzzz"))["four"] == pytest.approx(math.sqrt(gap @ np.linalg.solve(spread, gap)))
+
+
+def test_published_table_is_replaced_without_deleting(spark, tmp_path):
+    table = f"{tmp_path}/sheet"
+    first = files.publish(spark.range(3), table)
+    assert files.publish(spark.range(5), table).count() == 5
+    assert files.published(spark, table).count() == 5
+    assert first.count() == 3
+
+
 def test_kruskal_wallis(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("b", 2.0), ("b", 3.0), ("b", 4.0)],
                                "g string, v double")

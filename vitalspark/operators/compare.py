@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import nan_to_null
@@ -118,13 +118,19 @@ def chi_square(cells: DataFrame, yates_2x2: bool = True) -> DataFrame:
 
 
 def standardized_difference(df: DataFrame, group: str, treated: str, control: str,
-                            numeric: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """abs(m1 - m0) / sqrt((v1 + v0) / 2) per variable; v = p(1 - p) for 0/1 flags.
-
-    Missing values are dropped per variable; NULL when the denominator is 0.
+                            numeric: Sequence[str], flags: Sequence[str],
+                            categorical: Sequence[str] = ()) -> DataFrame:
+    """Distance between the arms for each variable, in standard deviations.
+
+    Numeric: abs(m1 - m0) / sqrt((v1 + v0) / 2), with v = p(1 - p) for 0/1
+    flags. Categorical: the distance between the two vectors of level shares,
+    see ``share_distance``. Missing values are dropped per variable; NULL when
+    the denominator is 0.
     """
     d = df.withColumn("stratum", F.col(group).cast("string")) \
         .where(F.col("stratum").isin(treated, control))
+    if not numeric and not flags:
+        return share_distance(d, treated, control, categorical)
     long = _long_numeric(d, [*numeric, *flags])
     flag_list = F.array(*[F.lit(c) for c in flags]) if flags else F.array().cast("array<string>")
     g = long.groupBy("variable", "stratum").agg(
@@ -137,7 +143,36 @@ def standardized_difference(df: DataFrame, group: str, treated: str, control: st
         F.max(F.when(F.col("stratum") == treated, F.col("v"))).alias("v1"),
         F.max(F.when(F.col("stratum") == control, F.col("v"))).alias("v0"))
     den = F.sqrt((F.col("v1") + F.col("v0")) / 2.0)
-    return s.select("variable", F.when(den > 0, F.abs(F.col("m1") - F.col("m0")) / den).alias("smd"))
+    out = s.select("variable", F.when(den > 0, F.abs(F.col("m1") - F.col("m0")) / den).alias("smd"))
+    return out.unionByName(share_distance(d, treated, control, categorical)) if categorical else out
+
+
+def share_distance(d: DataFrame, treated: str, control: str, categorical: Sequence[str]) -> DataFrame:
+    """Mahalanobis distance between the level shares of two strata, one row (variable, smd) per variable.
+
+    With one level left out, the mean covariance matrix of the shares p and q
+    is a diagonal of their means less half of pp' + qq'. Its inverse follows
+    from sums over the levels and a 2 x 2 determinant, so levels of any number
+    stay on the executors. NULL where the matrix has no inverse: with one
+    level only, or when the arms have no level in common.
+    """
+    long = melt(d, ["stratum"], categorical, value="level", cast="string").where(F.col("level").isNotNull())
+    counts = long.groupBy("variable", "level").agg(
+        *[F.count_if(F.col("stratum") == arm).alias(n) for n, arm in (("n1", treated), ("n0", control))])
+    all_levels = Window.partitionBy("variable")
+    share = lambda n: F.try_divide(F.col(n), F.sum(n).over(all_levels))
+    shares = counts.select("variable", "level", share("n1").alias("p"), share("n0").alias("q")) \
+        .withColumn("mid", (F.col("p") + F.col("q")) / 2)
+    # Which level is left out changes nothing; the largest keeps the sums well-conditioned.
+    others = shares.withColumn("place", F.row_number().over(all_levels.orderBy(F.desc("mid"), "level"))) \
+        .withColumn("gap", F.when(F.col("place") > 1, F.col("p") - F.col("q")))
+    over = lambda a, b: F.sum(F.when(F.col("place") > 1, F.col(a) * F.col(b) / F.col("mid")))
+    s = others.groupBy("variable").agg(
+        (2 - over("p", "p")).alias("a"), over("p", "q").alias("b"), (2 - over("q", "q")).alias("c"),
+        over("gap", "p").alias("u"), over("gap", "q").alias("v"), over("gap", "gap").alias("w"))
+    det = F.expr("a * c - b * b")
+    squared = F.expr("w + (c * u * u + 2 * b * u * v + a * v * v) / (a * c - b * b)")
+    return s.select("variable", F.when(det > 1e-12, F.sqrt(F.greatest(squared, F.lit(0.0)))).alias("smd"))
 
 
 def table_one(df: DataFrame, strata: str, levels: Sequence[str], numeric: Sequence[str] = (),

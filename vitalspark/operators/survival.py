@@ -1,8 +1,9 @@
 """Survival analysis: Kaplan-Meier, risk tables, log-rank, Cox regression, concordance.
 
 Risk sets are running sums over distinct times (``windows.running_sums``),
-so no step sorts all rows in one task. Cox iterations are one Spark job
-each and return only O(p^2) sums to the driver.
+so no step sorts all rows in one task. Cox
+iterations read rows that lie sorted by time and return only O(p^2) sums of
+each partition to the driver.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.distributions import Z975, chi_square_p, chi_square_sf, normal_two_sided
-from vitalspark.operators.models import Fit, _scales, _solve, _standardize, _sym_index, _to_original
-from vitalspark.operators.windows import bucket_column, bucket_count, running_sums
+from vitalspark.functions.distributions import Z975, chi_square_p, normal_two_sided
+from vitalspark.operators.models import FLAT_STEPS, SMALL_STEP, Fit, _scales, _solve, _standardize, _to_original
+from vitalspark.operators.windows import running_sums
 
 # Task functions of this module travel with their code, so executors need
 # no installed copy of the package.
@@ -132,111 +133,137 @@ def log_rank(df: DataFrame, time: str, event: str, strata: str, levels: Sequence
     return out.withColumn("p_value", chi_square_p(F.col("chi_square"), F.lit(1)))
 
 
-def _cox_sums(z: DataFrame, p: int, beta: np.ndarray):
+def _time_sums(pdf, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct times of sorted rows and the sums that Efron's likelihood needs of each.
+
+    With r = exp(x'b) the columns are r, r x and r x x' (upper half) over all
+    rows, the number of events, the same three over events, and x'b and x over
+    events.
+    """
+    p = len(beta)
+    x = pdf[[f"z{i}" for i in range(p)]].to_numpy(dtype=float)
+    time, event = pdf["time"].to_numpy(dtype=float), (pdf["_y"].to_numpy(dtype=float) == 1)[:, None]
+    eta = x @ beta
+    rx = np.exp(eta)[:, None] * x
+    i, j = np.triu_indices(p)
+    risk = np.column_stack([np.exp(eta), rx, rx[:, i] * x[:, j]])
+    rows = np.column_stack([risk, event, risk * event, eta[:, None] * event, x * event])
+    starts = np.flatnonzero(np.append(True, time[1:] != time[:-1]))
+    return time[starts], np.add.reduceat(rows, starts, axis=0)
+
+
+def _sorted_sums(batches, beta: np.ndarray):
+    """``_time_sums`` of one sorted partition as (edge, times, sums), each time whole.
+
+    Its first and last time are edges: the partitions beside it may hold them too.
+    """
+    held, begun = None, False
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        times, sums = _time_sums(pdf, beta)
+        if held is not None and held[0][0] == times[0]:
+            sums[0] += held[1][0]
+        elif held is not None:
+            times, sums = np.append(held[0], times), np.concatenate([held[1], sums])
+        held, times, sums = (times[-1:], sums[-1:]), times[:-1], sums[:-1]
+        if len(times) and not begun:
+            begun = True
+            yield True, times[:1], sums[:1]
+            times, sums = times[1:], sums[1:]
+        if len(times):
+            yield False, times, sums
+    if held is not None:
+        yield True, *held
+
+
+def _efron(later: np.ndarray, sums: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood, score and information of neighbouring times, latest first, as one vector.
+
+    ``later`` holds the risk sums of all later times. Also gives them with the
+    present times added. For d tied events the sums over j = 0..d-1 reduce to
+    a few scalar sums, so a heavy tie costs O(d) numbers, not O(d p^2).
+    """
+    k = 1 + p + p * (p + 1) // 2
+    run = later + np.cumsum(sums[:, :k], axis=0)
+    tied = np.rint(sums[:, k]).astype(np.int64)
+    i, j = np.triu_indices(p)
+    ll, grad = sums[:, 2 * k + 1].sum(), sums[:, 2 * k + 2:].sum(axis=0)
+    single = run[tied == 1]
+    mean = single[:, 1:1 + p] / single[:, :1]
+    ll -= np.log(single[:, 0]).sum()
+    grad -= mean.sum(axis=0)
+    info = (single[:, 1 + p:] / single[:, :1]).sum(axis=0) - (mean.T @ mean)[i, j]
+    for at in np.flatnonzero(tied > 1):
+        r, q = run[at], sums[at, k + 1:2 * k + 1]
+        share = np.arange(tied[at]) / tied[at]
+        left = r[0] - share * q[0]
+        ll -= np.log(left).sum()
+        grad -= r[1:1 + p] * (1 / left).sum() - q[1:1 + p] * (share / left).sum()
+        rr, rq, qq = (np.outer(a, b) for a, b in ((r[1:1 + p],) * 2, (r[1:1 + p], q[1:1 + p]), (q[1:1 + p],) * 2))
+        info += (r[1 + p:] * (1 / left).sum() - q[1 + p:] * (share / left).sum() - (
+            rr * (1 / left**2).sum() - (rq + rq.T) * (share / left**2).sum() + qq * (share**2 / left**2).sum())[i, j])
+    return np.concatenate([[ll], grad, info]), run[-1]
+
+
+def _cox_sums(z: DataFrame, p: int, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Efron partial log-likelihood, score and information at ``beta``.
 
-    Spark sums r, r x and r x x' (r = exp(x'b)) per distinct time, over all
-    rows and over events. Times are cut into range buckets (``_tb``); the
-    bucket totals give each bucket the sums of all later times, and one task
-    per bucket finishes the reverse running sums and Efron's terms with
-    numpy. For d tied events the Efron sums over j = 0..d-1 reduce to a few
-    scalar sums, so a heavy tie costs O(d) numbers, not O(d p^2).
+    ``z`` is dealt and sorted by time, so nothing is shuffled. The first pass
+    gives the totals of each partition and the sums of its edge times; from
+    them the driver knows what each partition's risk sets hold of later times,
+    and finishes the edge times. The second pass finishes all times between.
     """
-    pairs = _sym_index(p)
-    s1 = [f"s1_{i}" for i in range(p)]
-    s2 = [f"s2_{i}_{j}" for i, j in pairs]
-    e1 = [f"e1_{i}" for i in range(p)]
-    e2 = [f"e2_{i}_{j}" for i, j in pairs]
-    xs = [f"x_{i}" for i in range(p)]
-    sums = ["s0", "d", "e0", "eta_ev", *s1, *e1, *xs, *s2, *e2]
-    zc = [f"z{i}" for i in range(p)]
-    b = np.asarray(beta, float)
-    ii, jj = np.array([i for i, _ in pairs]), np.array([j for _, j in pairs])
-
-    def products(batches):
-        # Per-row products at this beta, pre-summed per time within the task;
-        # the Spark aggregate after it is then the same plain sum every step.
-        import numpy as np
+    def totals(batches):
         import pandas as pd
-        for pdf in batches:
-            x = pdf[zc].to_numpy(dtype=float)
-            eta = x @ b
-            r = np.exp(eta)
-            ev = (pdf["_y"].to_numpy(dtype=float) == 1).astype(float)
-            rx = r[:, None] * x
-            rxx = rx[:, ii] * x[:, jj]
-            cols = {"_tb": pdf["_tb"].to_numpy(), "time": pdf["time"].to_numpy(dtype=float),
-                    "s0": r, "d": ev, "e0": r * ev, "eta_ev": eta * ev}
-            for i in range(p):
-                cols[s1[i]] = rx[:, i]
-                cols[e1[i]] = rx[:, i] * ev
-                cols[xs[i]] = x[:, i] * ev
-            for k in range(len(s2)):
-                cols[s2[k]] = rxx[:, k]
-                cols[e2[k]] = rxx[:, k] * ev
-            yield pd.DataFrame(cols).groupby(["_tb", "time"], as_index=False).sum()
-
-    schema = "_tb int, time double, " + ", ".join(f"{c} double" for c in sums)
-    rows = z.select("_tb", "time", "_y", *zc).mapInPandas(products, schema)
-    aggs = [F.sum(c).alias(c) for c in sums]
-    per_time = rows.groupBy("_tb", "time").agg(*aggs).persist()
-    risk = ["s0", *s1, *s2]
-    # One row per bucket (a fixed number of them).
-    totals = {int(t["_tb"]): np.array([t[c] for c in risk], float)
-              for t in per_time.groupBy("_tb").agg(*[F.sum(c).alias(c) for c in risk]).collect()}
-    offsets = {}
-    later = np.zeros(len(risk))
-    for b in sorted(totals, reverse=True):
-        offsets[b] = later.copy()
-        later = later + totals[b]
-    iu = np.triu_indices(p)
-
-    def bucket(pdf):
-        import numpy as np
+        inner = None
+        for edge, times, sums in _sorted_sums(batches, beta):
+            if edge:
+                yield pd.DataFrame({"time": times, "edge": True, "sums": sums.tolist()})
+            else:
+                inner = (times[0], sums.sum(axis=0)) if inner is None else (inner[0], inner[1] + sums.sum(axis=0))
+        if inner is not None:
+            yield pd.DataFrame({"time": [inner[0]], "edge": False, "sums": [inner[1].tolist()]})
+
+    places: dict[tuple[float, bool], np.ndarray] = {}
+    for time, edge, sums in z.mapInPandas(totals, "time double, edge boolean, sums array<double>").collect():
+        places[time, edge] = places.get((time, edge), 0) + np.array(sums)
+    k = 1 + p + p * (p + 1) // 2
+    total, later, offsets = np.zeros(k), np.zeros(k), {}
+    for (time, edge), sums in sorted(places.items(), reverse=True):
+        if edge:
+            part, later = _efron(later, sums[None], p)
+            total += part
+        else:
+            offsets[time] = later
+            later = later + sums[:k]
+
+    def between(batches):
         import pandas as pd
-        pdf = pdf.sort_values("time", ascending=False)
-        run = np.cumsum(pdf[risk].to_numpy(dtype=float), axis=0) + offsets[int(pdf["_tb"].iloc[0])]
-        d = np.rint(pdf["d"].to_numpy(dtype=float)).astype(np.int64)
-        e = pdf[["e0", *e1, *e2]].to_numpy(dtype=float)
-        ll = float(pdf["eta_ev"].sum())
-        grad = pdf[xs].to_numpy(dtype=float).sum(axis=0)
-        info = np.zeros((p, p))
-
-        def full(v):
-            m = np.zeros((p, p))
-            m[iu] = v
-            return m + np.triu(m, 1).T
-
-        for k in np.nonzero(d > 0)[0]:
-            f = np.arange(d[k], dtype=float) / d[k]
-            r0, r1, r2 = run[k, 0], run[k, 1:1 + p], full(run[k, 1 + p:])
-            q0, q1, q2 = e[k, 0], e[k, 1:1 + p], full(e[k, 1 + p:])
-            den = r0 - f * q0
-            a, b_, c = np.sum(1 / den), np.sum(f / den), np.sum(1 / den ** 2)
-            bf, cf = np.sum(f / den ** 2), np.sum(f * f / den ** 2)
-            ll -= float(np.sum(np.log(den)))
-            grad = grad - (r1 * a - q1 * b_)
-            info += r2 * a - q2 * b_ - (np.outer(r1, r1) * c - (np.outer(r1, q1) + np.outer(q1, r1)) * bf
-                                        + np.outer(q1, q1) * cf)
-        return pd.DataFrame({"ll": [ll], "g": [grad.tolist()], "h": [info.ravel().tolist()]})
-
-    parts = per_time.groupBy("_tb").applyInPandas(bucket, "ll double, g array<double>, h array<double>").collect()
-    per_time.unpersist()
-    ll = sum(float(x["ll"]) for x in parts)
-    grad = sum(np.array(x["g"], float) for x in parts)
-    info = sum(np.array(x["h"], float).reshape(p, p) for x in parts)
-    return ll, np.asarray(grad), np.asarray(info)
+        risk, found = None, np.zeros(k)
+        for edge, times, sums in _sorted_sums(batches, beta):
+            if not edge:
+                part, risk = _efron(offsets[times[0]] if risk is None else risk, sums, p)
+                found += part
+        yield pd.DataFrame({"sums": [found.tolist()]})
+
+    if offsets:
+        for row in z.mapInPandas(between, "sums array<double>").collect():
+            total += np.array(row["sums"])
+    info = np.zeros((p, p))
+    info[np.triu_indices(p)] = total[1 + p:]
+    return float(total[0]), total[1:1 + p], info + np.triu(info, 1).T
 
 
 def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
                    max_iter: int = 30, tol: float = 1e-10) -> Fit:
     """Cox proportional hazards with Efron's handling of tied event times.
 
-    Complete rows only. Each Newton step is one job: per distinct time the
-    sums of r, r x and r x x' (r = exp(x'b)) over all rows and over events,
-    reverse running sums for the risk sets, and Efron's j/d subtraction by
-    exploding each event time into its d tied terms. The fit carries the
-    likelihood-ratio, Wald and score statistics in ``extra``.
+    Complete rows only. The rows are dealt and sorted by time once; a row
+    number keeps many rows of one time from meeting in one task. Each Newton
+    step then reads them in place. The fit carries the likelihood-ratio, Wald
+    and score statistics in ``extra``. Without a unique finite maximum, as
+    when one arm has no events, it has no estimates.
     """
     p = len(terms)
     cond = F.col(time).isNotNull() & ~F.isnan(F.col(time)) & F.col(event).isNotNull()
@@ -254,50 +281,51 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str],
     n, m, s, ybar = scales["cox"]
     fit.n = n
     fit.extra["n_event"] = int(round(ybar * n))
-    z = _standardize(design, p, scales)
-    # Risk-set buckets depend on the times only, so they are fixed once per fit.
-    times = z.select("time").distinct()
-    n_buckets = bucket_count(times.count())
-    z = z.withColumn("_tb", bucket_column(times, [], "time", buckets=n_buckets)).persist()
+    if np.any(s <= 0):
+        fit.note = "constant term"
+        return fit
+    z = (_standardize(design, p, scales).withColumn("_row", F.monotonically_increasing_id())
+         .repartitionByRange("time", "_row").sortWithinPartitions(F.desc("time")).drop("_row", "_g").persist())
+    try:
+        _fit_cox(fit, z, p, max_iter, tol)
+    finally:
+        z.unpersist()
+    if fit.converged:
+        fit.beta, fit.cov = _to_original(fit.beta, fit.cov, m, s, intercept=False)
+    return fit
+
+
+def _fit_cox(fit: Fit, z: DataFrame, p: int, max_iter: int, tol: float) -> None:
+    """Newton's method from zero, steps halved while the likelihood falls; fills in ``fit`` on standardised terms."""
     beta = np.zeros(p)
-    ll0, g0, i0 = _cox_sums(z, p, beta)
-    score = None
-    step0 = _solve(i0, g0)
-    if step0 is not None:
-        score = float(g0 @ step0)
-    ll_prev, prev, ll, g, info = ll0, None, ll0, g0, i0
-    converged = False
-    for it in range(max_iter * 2):
-        step = _solve(info, g)
+    ll, g, info = _cox_sums(z, p, beta)
+    ll0, step, flat = ll, _solve(info, g), 0
+    score = None if step is None else float(g @ step)
+    for _ in range(max_iter * 2):
         if step is None:
             fit.note = "singular"
-            break
-        prev, ll_prev = beta.copy(), ll
+            return
+        before, ll_before = beta, ll
         beta = beta + step
         ll, g, info = _cox_sums(z, p, beta)
-        halv = 0
-        while (not math.isfinite(ll) or ll < ll_prev - 1e-9 * (abs(ll_prev) + 1)) and halv < 30:
-            beta = (beta + prev) / 2.0
+        for _ in range(30):
+            if math.isfinite(ll) and ll >= ll_before - 1e-9 * (abs(ll_before) + 1):
+                break
+            beta = (beta + before) / 2.0
             ll, g, info = _cox_sums(z, p, beta)
-            halv += 1
-        if abs(ll - ll_prev) < tol * (abs(ll) + 0.1):
-            converged = True
-            break
-    z.unpersist()
-    fit.loglik = ll
-    if not converged or np.any(s <= 0) or np.max(np.abs(beta)) > 30:
-        fit.note = fit.note or ("constant term" if np.any(s <= 0) else "no convergence")
-        return fit
-    try:
-        cov_z = np.linalg.inv(info)
-    except np.linalg.LinAlgError:
-        fit.note = "singular"
-        return fit
-    fit.beta, fit.cov = _to_original(beta, cov_z, m, s, intercept=False)
-    fit.converged = True
-    fit.extra.update(lr_test=2.0 * (ll - ll0), wald_test=float(beta @ info @ beta),
-                     score_test=score, df=p)
-    return fit
+        fit.loglik = ll
+        step = _solve(info, g)
+        if abs(ll - ll_before) < tol * (abs(ll) + 0.1):
+            if step is not None and np.max(np.abs(step)) < SMALL_STEP:
+                fit.beta, fit.cov, fit.converged = beta, np.linalg.inv(info), True
+                fit.extra.update(lr_test=2.0 * (ll - ll0), wald_test=float(beta @ info @ beta), score_test=score, df=p)
+                return
+            # With separated data the likelihood is flat while an estimate runs away.
+            flat += 1
+            if flat > FLAT_STEPS:
+                fit.note = "separation"
+                return
+    fit.note = "no convergence"
 
 
 def cox_rows(fit: Fit) -> list[dict]:
@@ -378,7 +406,3 @@ def concordance(df: DataFrame, time: str, event: str, score: Column | str) -> Da
     return df.sparkSession.createDataFrame(
         [(c, concordant, discordant, tied, comparable)],
         "concordance double, concordant bigint, discordant bigint, tied_score bigint, comparable bigint")
-
-
-def test_p(stat: float | None, df: int) -> float | None:
-    return None if stat is None else chi_square_sf(stat, df)

@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import compare, models, profile, smooth, survival
 from vitalspark.plans import constants as K
-from vitalspark.plans.study import Study, columns_of_kind
+from vitalspark.plans.study import columns_of_kind, staged_study
 from vitalspark.session import work_folder
-from vitalspark.sources.files import materialize, write_csv
+from vitalspark.sources.files import write_csv
 from vitalspark.sources.tables import FIRST_DAY_LABS, SOURCE_FLAGS
 
 MODEL_TERMS = [K.EXPOSURE_TERM, *K.COVARIATES]
 
 
 def analysis_frame(spark: SparkSession, base: str) -> DataFrame:
-    """The stored analysis frame of one job run."""
-    folder = work_folder(spark, "analysis_frame")
-    s = Study(spark, base, stage_root=folder)
-    return materialize(s.analysis_frame, f"{folder}/frame")
+    """The stored analysis frame of one job run, or of the run that several jobs share."""
+    return staged_study(spark, base, "analysis_frame").stored_frame
 
 
 # -- profiles -------------------------------------------------------------------------
@@ -63,7 +61,7 @@ def variable_histograms(spark: SparkSession, base: str) -> DataFrame:
 
 def exposure_histogram_by_arm(spark: SparkSession, base: str) -> DataFrame:
     """Seventy-five equal-width bins of the exposure, edges shared, counts split by arm."""
-    e = Study(spark, base, stage_root=work_folder(spark, "exposure_histogram_by_arm")).exposure_cohort
+    e = staged_study(spark, base, "exposure_histogram_by_arm").exposure_cohort
     h = profile.histogram(e, ["twavg_po2"], bins=75, by="hypero2")
     # Every bin of every study arm is present, also for an arm with no stays.
     grid = h.select("bin", "lo", "hi").distinct() \
@@ -135,11 +133,11 @@ def cutoff_sweep_crude(spark: SparkSession, base: str) -> DataFrame:
 
 
 def standardized_differences(spark: SparkSession, base: str) -> DataFrame:
-    """Standardized mean difference between arms for the baseline and outcome variables."""
+    """Distance between the arms for every baseline and outcome variable, in standard deviations."""
     f = analysis_frame(spark, base)
     numeric = ["age", "bmi", "sapsii", "sofa", *OUTCOME_NUMERIC]
     flags = [*K.COMORBIDITY_OUTPUT, *OUTCOME_FLAGS]
-    return compare.standardized_difference(f, "hypero2", "hyper", "normo", numeric, flags)
+    return compare.standardized_difference(f, "hypero2", "hyper", "normo", numeric, flags, DEMOGRAPHIC_CATEGORICAL)
 
 
 # -- baseline tables ----------------------------------------------------------------------

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators import joins, reshape
-from vitalspark.plans.study import Study
-from vitalspark.session import work_folder
+from vitalspark.plans.study import Study, staged_study
 
 TOP_CODES = 20
 
@@ -34,7 +33,7 @@ def top_cohort_diagnoses(spark: SparkSession, base: str, k: int = TOP_CODES) ->
     Ties break by code ascending with NULL last; the share is of the cohort
     size.
     """
-    s = Study(spark, base, stage_root=work_folder(spark, "top_cohort_diagnoses"))
+    s = staged_study(spark, base, "top_cohort_diagnoses")
     dx, n_cohort = _cohort_diagnoses(s)
     counts = dx.groupBy("icd9_code").agg(F.count(F.lit(1)).alias("n"))
     top = reshape.top_k(counts, [F.col("n").desc(), F.col("icd9_code").asc_nulls_last()], k)
@@ -46,7 +45,7 @@ def top_cohort_diagnoses(spark: SparkSession, base: str, k: int = TOP_CODES) ->
 
 def cohort_code_reach(spark: SparkSession, base: str) -> DataFrame:
     """Every code of the cohort's subjects ranked by the number of distinct subjects carrying it."""
-    s = Study(spark, base, stage_root=work_folder(spark, "cohort_code_reach"))
+    s = staged_study(spark, base, "cohort_code_reach")
     dx, n_cohort = _cohort_diagnoses(s)
     counts = (dx.where(F.col("icd9_code").isNotNull())
               .select("icd9_code", "subject_id").distinct()

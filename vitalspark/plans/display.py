@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.plans import analysis, diagnoses
+from vitalspark.plans.study import shared_run
 
 # Readable names of the model terms, in the order of the models.
 TERM_LABELS = dict(zip(analysis.MODEL_TERMS, [
@@ -49,6 +50,11 @@ def _rows(df: DataFrame, source: str, item: str, level: str | None, stratum: str
 
 def effect_table_formatted(spark: SparkSession, base: str) -> DataFrame:
     """One row per row of the effect tables, the baseline tables and the most common diagnoses."""
+    with shared_run():
+        return _effect_table(spark, base)
+
+
+def _effect_table(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for job, item, level, ratio, places in EFFECTS:
         text = cell("%s [%s-%s]", places, F.col(ratio), F.col("ci_low"), F.col("ci_high"))

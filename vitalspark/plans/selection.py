@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 from vitalspark.functions.columns import hours_between
 from vitalspark.operators import reshape, temporal
 from vitalspark.plans import constants as K
-from vitalspark.plans.study import Study, eligibility_criteria
-from vitalspark.session import work_folder
-from vitalspark.sources.files import materialize, snapshot, write_csv
+from vitalspark.plans.study import Study, eligibility_criteria, staged_study
+from vitalspark.session import shared_root, work_folder
+from vitalspark.sources.files import materialize, publish, snapshot, write_csv
 from vitalspark.sources.tables import SOURCE_FLAGS, Tables
 
 
-def staged_study(spark: SparkSession, base: str, job: str) -> Study:
-    """A study whose shared stages are written to a fresh folder of this job run."""
-    return Study(spark, base, stage_root=work_folder(spark, job))
-
-
 def arterial_gas_panels(spark: SparkSession, base: str) -> DataFrame:
     """Wide arterial gas panels, each paired with every unit stay of its subject; written as a stage table."""
     return materialize(Study(spark, base).arterial_gas_panels, work_folder(spark, "arterial_gas_panels"))
@@ -129,13 +124,15 @@ def shock_cohort_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_label_template(spark: SparkSession, base: str) -> DataFrame:
-    """Annotation sheet: one row per septic-shock stay with nine empty source columns, by subject."""
+    """Annotation sheet: one row per septic-shock stay with nine empty source columns, by subject.
+
+    It becomes the current version of the published table ``infectious_sources``.
+    """
     s = staged_study(spark, base, "source_label_template")
     shock = s.septic_cohort.where(F.col("flag_shock") == 1)
     sheet = shock.select("subject_id", "icustay_id", "hadm_id",
                          *[F.lit(None).cast("int").alias(c) for c in SOURCE_FLAGS])
-    out = work_folder(spark, "source_label_template")
-    stored = materialize(sheet.orderBy("subject_id", "icustay_id"), f"{out}/infectious_sources")
+    stored = publish(sheet.orderBy("subject_id", "icustay_id"), f"{shared_root(spark)}/vitalspark/infectious_sources")
     return stored.orderBy("subject_id", "icustay_id")
 
 

@@ -13,6 +13,9 @@ is aggregated before it meets the spine, so the spine never fans out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.columns import flag, plus_days, plus_hours
 from vitalspark.operators import derive, features, joins, temporal
 from vitalspark.plans import constants as K
+from vitalspark.session import work_folder
 from vitalspark.sources.files import materialize, parse_id_lines
 from vitalspark.sources.tables import COMORBIDITY_FLAGS, FIRST_DAY_LABS, SOURCE_FLAGS, Tables
 
@@ -351,8 +355,8 @@ class Study:
         adm = self.t.admissions.select("hadm_id", "admission_type")
         e = e.join(adm, "hadm_id", "left")
         e = derive.recode_levels(e, "admission_type", K.ADMISSION_GROUPS, out="admission_group")
-        return e.select("icustay_id", "subject_id", "twavg_po2", "hypero2", "hypero2_bin",
-                        "admission_group")
+        return self._stage(e.select("icustay_id", "subject_id", "twavg_po2", "hypero2", "hypero2_bin",
+                                    "admission_group"), "exposure_all_arms")
 
     @cached_property
     def exposure_cohort(self) -> DataFrame:
@@ -379,7 +383,15 @@ class Study:
     @cached_property
     def analysis_frame(self) -> DataFrame:
         """One row per exposure-cohort stay with every study variable."""
-        e = self.exposure_cohort
+        return self.frame_of(self.exposure_cohort)
+
+    @cached_property
+    def stored_frame(self) -> DataFrame:
+        """The analysis frame as a stored stage, for jobs that read it many times."""
+        return self._stage(self.analysis_frame, "analysis_frame")
+
+    def frame_of(self, e: DataFrame) -> DataFrame:
+        """Every study variable of the stays of ``e``, which has their exposure and arm."""
         stays = self.stays.select("icustay_id", "hadm_id", "first_careunit",
                                   "first_wardid", "intime", "outtime", "los_icu", "los_hospital", "age",
                                   "icustay_seq")
@@ -402,6 +414,30 @@ class Study:
         return frame.withColumnRenamed("bmi_firstday", "bmi").select(*ANALYSIS_COLUMNS)
 
 
+_shared: ContextVar[dict[str, Study] | None] = ContextVar("shared_studies", default=None)
+
+
+@contextmanager
+def shared_run() -> Iterator[None]:
+    """Inside the block all jobs over the same tables share one study, so each stage is built and written once."""
+    token = _shared.set({})
+    try:
+        yield
+    finally:
+        _shared.reset(token)
+
+
+def staged_study(spark: SparkSession, base: str, job: str) -> Study:
+    """A study that writes its stages to a fresh folder of this job run, or the one of the ``shared_run``."""
+    fresh = lambda: Study(spark, base, stage_root=work_folder(spark, job))
+    shared = _shared.get()
+    if shared is None:
+        return fresh()
+    if base not in shared:
+        shared[base] = fresh()
+    return shared[base]
+
+
 # Column order and kinds of the analysis frame.
 ANALYSIS_KINDS: dict[str, str] = {
     "icustay_id": "id", "subject_id": "id", "hadm_id": "id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,28 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def publish(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the current version of the table in folder ``table`` and read it back.
+
+    Every version lies in a folder of its own, and a small list names them in
+    order. Readers of ``published`` go on with the version they began with and
+    see the new one once it is complete; no earlier version is deleted.
+    """
+    spark = df.sparkSession
+    path = f"{table}/versions/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.range(1).select(F.current_timestamp().alias("at"), F.lit(path).alias("path")) \
+        .write.mode("append").parquet(f"{table}/history")
+    return published(spark, table)
+
+
+def published(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of a table that ``publish`` wrote."""
+    latest = spark.read.schema("at timestamp, path string").parquet(f"{table}/history").agg(
+        F.max(F.struct("at", "path"))).first()[0]
+    return spark.read.parquet(latest["path"])
+
+
 _LEVELS_KEY = "levels"
 
 
