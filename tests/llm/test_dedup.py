@@ -121,10 +121,10 @@ def test_passages_with_a_frequent_end(spark):
 
 def test_suffixes_before_a_partition_edge_meet_the_next_document():
     passage = b"w " * 50
-    parts = [[(b"a ", b"", 7, 7, 0), (b"b ", b"", 8, 8, 0), (passage, b"", 1, 1, 0)],
-             [(passage, b"a", 1, 1, 100), (passage, b"b", 2, 2, 0), (b"x ", b"", 3, 3, 0), (b"y ", b"", 4, 4, 0), (b"z ", b"", 5, 5, 0)]]
-    edges = sorted({row for part in parts for row in passages.neighbours(part) if len(row) == 5})
-    assert (1, 1, 0, 50) in set(passages.neighbours(edges))
+    parts = [[(b"a ", b"", 7, 0), (b"b ", b"", 8, 0), (passage, b"", 1, 0)],
+             [(passage, b"a", 1, 100), (passage, b"b", 2, 0), (b"x ", b"", 3, 0), (b"y ", b"", 4, 0), (b"z ", b"", 5, 0)]]
+    edges = sorted({row for part in parts for row in passages.neighbours(part) if len(row) == 4})
+    assert (1, 0, 50) in set(passages.neighbours(edges))
 
 
 def test_empty_tables(spark):

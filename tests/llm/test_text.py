@@ -195,6 +195,40 @@ def test_classifier_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in cotraining.score_quality(table(spark, docs + TEXTS), labels).collect())
 
 
+@pytest.mark.parametrize("text", ["ab " + " " * 1_000_000 + "c", "\n" * 1_000_000, " \n" * 20_000 + "<|endoftext|> x", "a" + "\t" * 20_000 + " b" + "\u2003" * 10_000])
+def test_long_white_space_is_encoded(text):
+    path = vocabulary("byte_bpe_50k.json")
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert list(packing.encode(packing.byte_encoding(path), text)) == expected
+
+
+def test_long_words_are_merged_in_time():
+    path, draw = vocabulary("word_bpe_49k.json"), random.Random(8)
+    library, bpe = Tokenizer.from_file(path), word_bpe.load(path)
+    texts = ["".join(draw.choices("abcdeing", k=200_000)), "ab" * 2_000 + " cd " + "a" * 3_001 + " ef", "the" * 900, "e" * 1_000_000]
+    for text, ids in zip(texts, bpe.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_are_scanned_in_time():
+    draw = random.Random(9)
+    letters = "key = " + "".join(draw.choices("ACGT", k=1_000_000))  # made up
+    assert secret_scan.Scanner().spans(letters) == []
+    n, places, hits = license_scan.Scanner().scan("under the mit license " * 50_000)
+    assert n == 200_000 and [w for _, w in places] == [*range(0, n, 4)] and len(hits) >= 49_999
+
+
+@pytest.mark.parametrize("text, label", [
+    ("This work is under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"), ("Text: CC BY-SA 4.0", "cc-by-sa"),
+    ("Photo (CC BY 2.0) by me", "cc-by"), ("Licensed under the BSD license.", "bsd"), ("the 3-clause BSD license", "bsd-3"),
+    ("Licensed under the GPL.", "gpl"), ("released under the GNU General Public License", "gpl"), ("licensed under the GPLv3", "gpl-3"),
+    ("under the GNU Lesser General Public License", "lgpl"), ("the GNU Affero General Public License", "agpl"),
+    ("GNU General Public License, version 2", "gpl-2"), ("a general license to publish", None)])
+def test_usual_license_wording(text, label):
+    assert {h[0] for h in license_scan.Scanner().scan(text)[2]} == ({label} if label else set())
+
+
 def test_empty_tables(spark):
     none = table(spark, TEXTS[:1]).limit(0)
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")

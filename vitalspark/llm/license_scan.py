@@ -33,14 +33,16 @@ apache-1.1 | apache(?: software)?(?: license)? (?:version |v)?1 1 | apache 1 1 |
 bsd-2 | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd) | bsd 2 clause | opensource org licenses bsd 2 clause | bsd
 bsd-3 | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd) | bsd 3 clause | opensource org licenses bsd 3 clause | bsd
 bsd-4 | (?:original bsd|bsd 4 clause|4 clause bsd|four clause bsd) | bsd 4 clause | directory fsf org wiki license bsd 4clause | bsd
+bsd | bsd | bsd | opensource org licenses bsd license | bsd
 0bsd | (?:zero clause bsd|0bsd) | 0bsd | opensource org licenses 0bsd | bsd
 gpl-2 | (?:gnu )?(?:gpl|general public license) ?(?:version |v)?2(?: 0)? | gpl 2 0(?: only| or later)? | gnu org licenses (?:old licenses )?gpl 2 0 | gpl, general public
 gpl-3 | (?:gnu )?(?:gpl|general public license) ?(?:version |v)?3(?: 0)? | gpl 3 0(?: only| or later)? | gnu org licenses gpl 3 0 | gpl, general public
-gpl | (?:gnu gpl|gnu general public license) | gpl | gnu org licenses gpl | gnu
+gpl | (?:gnu )?(?:gpl|general public license) | gpl | gnu org licenses gpl | gpl, general public
 lgpl-2.1 | (?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v)?2 1 | lgpl 2 1(?: only| or later)? | gnu org licenses (?:old licenses )?lgpl 2 1 | lgpl, lesser
 lgpl-3 | (?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v)?3(?: 0)? | lgpl 3 0(?: only| or later)? | gnu org licenses lgpl 3 0 | lgpl, lesser
-lgpl | (?:gnu lgpl|gnu lesser general public license|gnu library general public license) | lgpl | gnu org licenses lgpl | gnu
+lgpl | (?:gnu )?(?:lgpl|(?:lesser|library) general public license) | lgpl | gnu org licenses lgpl | lgpl, lesser, library general
 agpl-3 | (?:gnu )?(?:agpl|affero general public license) ?(?:version |v)?3(?: 0)? | agpl 3 0(?: only| or later)? | gnu org licenses agpl 3 0 | agpl, affero
+agpl | (?:gnu )?(?:agpl|affero general public license) | agpl | gnu org licenses agpl | agpl, affero
 gfdl | (?:gfdl|gnu free documentation license) | gfdl 1 [123](?: only| or later)? | gnu org licenses fdl | gfdl, free documentation
 mpl-1.1 | mozilla public license (?:version |v)?1 1 | mpl 1 1 | mozilla org mpl mpl 1 1 | mozilla
 mpl-2 | mozilla public license(?: version| v)?(?: ?2(?: 0)?)? | mpl 2 0 | mozilla org (?:en us )?mpl 2 0 | mozilla
@@ -68,12 +70,12 @@ ms-rl | microsoft reciprocal license | ms rl | opensource org licenses ms rl | m
 odbl-1 | open database license | odbl 1 0 | opendatacommons org licenses odbl | open database
 pddl-1 | public domain dedication and license | pddl 1 0 | opendatacommons org licenses pddl | public domain
 cc0-1 | (?:cc0|cc zero|creative commons zero) | cc0 1 0 | creativecommons org publicdomain zero | cc0, cc zero, creative commons
-cc-by | (?:cc by|creative commons attribution)(?: [1-4] [05])? | cc by [1-4] [05] | creativecommons org licenses by [1-4] | cc by, creative commons
-cc-by-sa | (?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])? | cc by sa [1-4] [05] | creativecommons org licenses by sa | cc by, creative commons
-cc-by-nd | (?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)(?: [1-4] [05])? | cc by nd [1-4] [05] | creativecommons org licenses by nd | cc by, creative commons
-cc-by-nc | (?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])? | cc by nc [1-4] [05] | creativecommons org licenses by nc [1-4] | cc by, creative commons
-cc-by-nc-sa | (?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])? | cc by nc sa [1-4] [05] | creativecommons org licenses by nc sa | cc by, creative commons
-cc-by-nc-nd | (?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])? | cc by nc nd [1-4] [05] | creativecommons org licenses by nc nd | cc by, creative commons
+cc-by | (?:cc by|creative commons attribution)(?: [1-4] [05])?(?: international| unported)? | cc by [1-4] [05] | creativecommons org licenses by [1-4] | cc by, creative commons
+cc-by-sa | (?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?(?: international| unported)? | cc by sa [1-4] [05] | creativecommons org licenses by sa | cc by, creative commons
+cc-by-nd | (?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)? | cc by nd [1-4] [05] | creativecommons org licenses by nd | cc by, creative commons
+cc-by-nc | (?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?(?: international| unported)? | cc by nc [1-4] [05] | creativecommons org licenses by nc [1-4] | cc by, creative commons
+cc-by-nc-sa | (?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?(?: international| unported)? | cc by nc sa [1-4] [05] | creativecommons org licenses by nc sa | cc by, creative commons
+cc-by-nc-nd | (?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)? | cc by nc nd [1-4] [05] | creativecommons org licenses by nc nd | cc by, creative commons
 """
 
 # label | sentence of the license's own text | keyword
@@ -121,6 +123,8 @@ def rules() -> list[Rule]:
                             f"(?:the )?(?:terms of )?(?:the )?(?:conditions of )?(?:the )?{name}(?: licen[cs]e)?", 3, 0.9)
         add(label, keyword, rf"licen[cs]e (?:is )?(?:the )?{name}(?: licen[cs]e)?", 2, 0.8)
         add(label, keyword, rf"{name} licen[cs]e" if "licen" not in name else name, 1, 0.7)
+        if label.startswith("cc"):  # with its version the tag names the license by itself
+            add(label, keyword, tag, 1, 0.7)
     for line in SENTENCES.strip().splitlines():
         label, sentence, keyword = (x.strip() for x in line.split(" | "))
         add(label, keyword, sentence, 4, 0.95)
@@ -142,11 +146,13 @@ class Scanner:
         words = text.encode().translate(_WORD_BYTES).split()
         joined = b" ".join(words)
         padded = b" " + joined + b" "
+        spaces = np.flatnonzero(np.frombuffer(padded, np.uint8) == 32)
+        word_at = lambda at: int(np.searchsorted(spaces, at))  # of a place in the padded text
         places = []
         for phrase, label in self.phrases:
             at = padded.find(phrase)
             while at >= 0:
-                places.append((label, padded.count(b" ", 0, at)))
+                places.append((label, word_at(at)))
                 at = padded.find(phrase, at + 1)
         held = {k for k in self.keywords if k in joined}
         hits = [(r.priority, m.start(), m.end(), r.label, r.confidence)
@@ -157,7 +163,7 @@ class Scanner:
         reach = np.zeros(len(joined), np.int64)  # for each place the farthest end of a kept detection over it
         for _, start, end, label, confidence in hits:
             if reach[start] < end:
-                kept.append((label, joined.count(b" ", 0, start), joined.count(b" ", 0, end) + 1, confidence))
+                kept.append((label, word_at(start), word_at(end + 1), confidence))
                 np.maximum(reach[start:end], end, out=reach[start:end])
         return len(words), places, sorted(kept, key=lambda k: k[1:3])
 

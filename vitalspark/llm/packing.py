@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,7 @@ from vitalspark.llm.word_bpe import byte_letters
 SEQUENCE = 1024
 END = 0  # closes each document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +44,23 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, special tokens included.
+
+    The pattern can't match very long white space. It would take all of it up
+    to a special token or the end of the text, else all but the last character.
+    """
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        start, end = space.span()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1
+        ids += encoding.encode(text[at:start], allowed_special="all")
+        ids += encoding._encode_single_piece(text[start:end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all") if at else encoding.encode_to_numpy(text, allowed_special="all")
+
+
 def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, size: int) -> DataFrame:
     """The pieces of every document with their rank among equal lengths of the same task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +70,7 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, size: in
             for part in slices(batch, "text"):
                 rows = []
                 for doc, text in zip(part.column("id").to_pylist(), texts_of(part, "text")):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END).astype("<u4")
+                    ids = np.append(encode(encoding, text), END).astype("<u4")
                     for start in range(0, len(ids), size):
                         piece = ids[start:start + size]
                         rank = seen[len(piece)]

@@ -32,7 +32,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST = 16    # characters of a candidate
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 PART = re.compile(r"[^=]+(?:=+$)?")  # of a candidate: a name before "=", or a value with its padding
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.DOTALL)
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SENSITIVE = re.compile(r"(?i:key|secret|token|passw|pwd|credential|auth|bearer|private|signature|session|webhook|access)", re.ASCII)
 REACH = 48       # characters before a candidate in which a sensitive word counts
 AROUND = 256     # characters on each side that the candidate is compressed with
@@ -73,7 +73,7 @@ class Scanner:
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         """Whether a string has letters and digits, follows a sensitive word and is new to the compressor."""
-        return bool(MIXED.search(text, start, end) and SENSITIVE.search(text, max(0, start - REACH), start)
+        return bool(DIGIT.search(text, start, end) and LETTER.search(text, start, end) and SENSITIVE.search(text, max(0, start - REACH), start)
                     and self.added(text, start, end) >= self.novelty)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:

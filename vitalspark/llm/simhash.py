@@ -188,7 +188,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links(smallest.select("fingerprint"), max_bits))
     rooted = smallest.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Written first, so that the join deals both sides anew and can split a large group.
+    groups = staged(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "simhash_groups")
     classes = rooted.join(groups, "root").select("fingerprint", "component_id")
     return rows.join(classes, "fingerprint").select("id", "fingerprint", "component_id")
 

@@ -3,12 +3,14 @@
 The symbols of many words lie in one flat array. Each round finds the rank of
 every neighbouring pair by binary search over the sorted pair keys, takes the
 lowest rank of each word, and merges its places in all words at once; words
-without a known pair leave the array. Only strings that a task has not met
+without a known pair leave the array. Very long words would need many rounds, so
+each of them is merged by itself. Only strings that a task has not met
 before are merged, texts are then put together from the known ones.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +25,8 @@ from tokenizers import Tokenizer
 from vitalspark.llm.common import slices, texts_of
 
 KNOWN = 200_000  # strings whose ids a task remembers before it starts anew; it bounds memory only
-NONE = np.int64(2**62)
+NONE = 2**62
+LONG = 2_000  # letters of a word that is merged by itself
 
 
 def byte_letters() -> list[str]:
@@ -107,6 +110,35 @@ class WordBpe:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge the symbols of one long word; a merge looks only at the pairs beside it."""
+        at, after = symbols.tolist(), [*range(1, len(symbols)), -1]
+        before = [*range(-1, len(symbols) - 1)]
+
+        def found(pairs: np.ndarray) -> np.ndarray:
+            place = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+            return np.where(self.keys[place] == pairs, self.ranks[place], NONE)
+
+        waiting = [(rank, i, at[i], at[i + 1]) for i, rank in enumerate(found(symbols[:-1] << 32 | symbols[1:]).tolist()) if rank != NONE]
+        heapq.heapify(waiting)
+        ranks = {}  # of the pairs that merges have made
+        while waiting:
+            rank, i, left, right = heapq.heappop(waiting)
+            j = after[i]
+            if at[i] != left or j < 0 or at[j] != right:
+                continue  # one of the two has merged since
+            at[i], at[j], after[i] = int(self.merged[rank]), None, after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] >= 0:
+                    pair = at[k], at[after[k]]
+                    if pair not in ranks:
+                        ranks[pair] = int(found(np.array([pair[0] << 32 | pair[1]]))[0])
+                    if ranks[pair] != NONE:
+                        heapq.heappush(waiting, (ranks[pair], k, *pair))
+        return np.array([s for s in at if s is not None], np.int64)
+
     def _learn(self, chunks: list[str]) -> None:
         """Encode strings without white space and remember their ids in the order given."""
         words, owner = [], []
@@ -126,7 +158,16 @@ class WordBpe:
         symbols = self.inner[data]
         ends = np.cumsum(sizes) - 1
         symbols[ends] = self.last[data[ends]]
-        symbols, word = self.merge(symbols, np.repeat(np.arange(len(words)), sizes))
+        word = np.repeat(np.arange(len(words)), sizes)
+        long = sizes > LONG
+        rest = ~np.repeat(long, sizes)
+        parts = [(self.merge_long(symbols[ends[i] + 1 - sizes[i]:ends[i] + 1]), i) for i in np.flatnonzero(long)]
+        symbols, word = self.merge(symbols[rest], word[rest])
+        if parts:
+            symbols = np.concatenate([symbols, *[s for s, _ in parts]])
+            word = np.concatenate([word, *[np.full(len(s), i) for s, i in parts]])
+            order = np.argsort(word, kind="stable")
+            symbols, word = symbols[order], word[order]
         chunk = np.array(owner, np.int64)[word]
         for i, token in special.items():
             symbols[np.searchsorted(chunk, i)] = token
