@@ -117,6 +117,25 @@ def test_profile_limits_match_numpy(seeded):
         assert math.isclose(hi, _profile_numpy(x, y, j, 1, ll, b, se), rel_tol=1e-5, abs_tol=1e-6)
 
 
+def test_bracketed_limits(seeded, spark):
+    df, *_ = seeded
+    terms, root = ["x1", "x2", "x3"], math.sqrt(models.CHI2_95)
+    fits = models.fit_logistic(models.long_design(df, [("m", F.col("y"), [F.col(t) for t in terms])]), terms)
+    by_newton = models.profile_limits(fits, terms, which=[1, 2, 3])
+    searches = dict(enumerate(("m", j, side) for j in (1, 2, 3) for side in (-1, 1)))
+    design, sd = fits["m"].extra["design"], fits["m"].extra["scale"][1]
+    found = models._bracketed_limits(design, 3, fits, searches, root, True)
+    for n, (_, j, side) in searches.items():
+        assert found[n] / sd[j - 1] == pytest.approx(by_newton["m", j][side > 0], rel=1e-5)
+    assert set(models._bracketed_limits(design, 3, fits, searches, root, True, max_iter=2).values()) == {None}
+
+    # All events lie above all others: further out the likelihood only grows.
+    apart = spark.createDataFrame([("m", float(i > 9), (i - 9.5) / 6) for i in range(20)], "_g string, _y double, z0 double")
+    fit = models.Fit("m", ["(intercept)", "x"], loglik=-3.0, converged=True)
+    fit.extra.update(beta_z=np.array([0.0, 2.0]), cov_z=np.eye(2))
+    assert models._bracketed_limits(apart, 1, {"m": fit}, {0: ("m", 1, 1)}, root, True) == {0: math.inf}
+
+
 def test_logistic_on_one_binary_term_equals_odds_ratio(spark):
     rows = [(1.0, 1.0)] * 20 + [(1.0, 0.0)] * 80 + [(0.0, 1.0)] * 10 + [(0.0, 0.0)] * 90
     df = spark.createDataFrame(rows, "x double, y double")

@@ -130,14 +130,17 @@ def recode_levels(df: DataFrame, col: str, mapping: Mapping[str, str], out: str
     return df.withColumn(out or col, value)
 
 
+def level_flags(col: str, levels: Sequence[str]) -> dict[str, Column]:
+    """For each level whether a row has it, as 0/1; NULL stays NULL."""
+    return {lv: (F.col(col) == lv).cast("int") for lv in levels}
+
+
 def encode_factors(df: DataFrame, col: str, levels: Sequence[str], baseline: str | None = None,
                    prefix: str | None = None) -> DataFrame:
     """0/1 indicators for every level but the baseline (first level by default)."""
     base = baseline or levels[0]
     p = prefix or f"{col}_"
-    return df.withColumns({f"{p}{lv}": F.when(F.col(col).isNull(), None)
-                           .otherwise((F.col(col) == lv).cast("int"))
-                           for lv in levels if lv != base})
+    return df.withColumns({f"{p}{lv}": has for lv, has in level_flags(col, levels).items() if lv != base})
 
 
 def threshold_flags(df: DataFrame, col: str, cutoffs: Sequence[float], prefix: str) -> DataFrame:

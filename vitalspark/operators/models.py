@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -105,7 +105,7 @@ def _standardize(design: DataFrame, p: int, scales: dict) -> DataFrame:
             sd = s[i] if s[i] > 0 else 1.0
             z = (F.col(f"x{i}") - F.lit(float(m[i]))) / F.lit(float(sd))
             expr = F.when(F.col("_g") == g, z) if expr is None else expr.when(F.col("_g") == g, z)
-        cols.append(expr.alias(f"z{i}"))
+        cols.append((expr if expr is not None else F.lit(0.0)).alias(f"z{i}"))
     rest = [c for c in design.columns if c not in {"_g", "_y", *[f"x{i}" for i in range(p)]}]
     return design.select(*cols, *rest)
 
@@ -322,8 +322,10 @@ def profile_limits(fits: dict, terms: Sequence[str], which: Sequence[int] | None
     For each coefficient j, solves ll(beta) = ll_max - chi2 / 2 together with
     d ll / d beta_k = 0 for every other k (the other coefficients refitted),
     once on each side, by Newton's method on that p-dimensional system.
-    All searches of all models advance in one aggregate per step. Limits
-    that do not exist (the likelihood never falls that far) are None.
+    All searches of all models advance in one aggregate per step. Those that
+    Newton's method leaves open go on between brackets. A limit that does not
+    exist (the likelihood never falls that far) is infinite; one that was not
+    found is None.
     """
     designs = [f.extra["design"] for f in fits.values() if "design" in f.extra]
     if not designs:
@@ -376,6 +378,8 @@ def profile_limits(fits: dict, terms: Sequence[str], which: Sequence[int] | None
                 result[s] = None
                 continue
             state[s] = new
+    left = {s: x for s, x in searches.items() if result.get(s) is None}
+    result |= _bracketed_limits(z, p, fits, left, math.sqrt(level_chi2), intercept)
     out: dict[tuple[str, int], list] = {}
     for s, (g, j, d) in searches.items():
         v = result.get(s)
@@ -390,6 +394,100 @@ def profile_limits(fits: dict, terms: Sequence[str], which: Sequence[int] | None
     return {k: (v[0], v[1]) for k, v in out.items()}
 
 
+FARTHEST = 60.0  # standard deviations of a term over which its effect can't grow any more
+
+
+def _bracketed_limits(z: DataFrame, p: int, fits: dict[str, Fit], searches: dict[int, tuple[str, int, int]],
+                      root: float, intercept: bool, max_iter: int = 150) -> dict[int, float | None]:
+    """Limits of (model, term, side) searches, where the signed root deviance reaches ``root``.
+
+    Each search holds its term at a value until the other coefficients are
+    refitted, then widens or narrows its bracket. The root deviance is nearly
+    linear in the value, so a bracket closes in a few steps.
+    """
+    at, low, high, found, last = {}, {}, {}, {}, {}
+    for s, (g, j, side) in searches.items():
+        b, c = fits[g].extra["beta_z"], fits[g].extra["cov_z"]
+        low[s] = 0.0, 0.0  # distance from the estimate and root deviance there
+        at[s] = b + side * root * c[:, j] / math.sqrt(c[j, j])
+    for _ in range(max_iter):
+        active = {s: b for s, b in at.items() if s not in found}
+        if not active:
+            break
+        for s, (ll, grad, h, _) in _logit_sums(z, p, active, {s: searches[s][0] for s in active}, intercept).items():
+            g, j, side = searches[s]
+            others = np.delete(np.arange(len(at[s])), j)
+            if s in last and not ll >= last[s][0] - 1e-9 * (abs(ll) + 1):
+                at[s] = (at[s] + last[s][1]) / 2.0
+                continue
+            step = _solve(h[np.ix_(others, others)], grad[others])
+            far = abs(at[s][j] - fits[g].extra["beta_z"][j])
+            if step is None:
+                # The others fit no better: the likelihood has become flat on its way out.
+                found[s] = side * math.inf if far > 1 and fits[g].loglik - ll < root**2 / 2 else None
+                continue
+            if np.max(np.abs(step), initial=0) > 1e-7:
+                last[s] = ll, at[s]
+                at[s] = at[s].copy()
+                at[s][others] += step
+                continue
+            last.pop(s, None)
+            deviance = math.sqrt(max(0.0, 2 * (fits[g].loglik - ll)))
+            if abs(deviance - root) < 1e-8:
+                found[s] = float(at[s][j])
+                continue
+            (low if deviance < root else high)[s] = far, deviance
+            if s not in high:
+                if far > FARTHEST:
+                    found[s] = side * math.inf
+                    continue
+                new = 2 * far
+            else:
+                (a, ra), (b, rb) = low[s], high[s]
+                share = min(max((root - ra) / (rb - ra), 0.02), 0.98)
+                new = a + (b - a) * share
+                if b - a < 1e-10 * (1 + b):
+                    found[s] = float(at[s][j])
+                    continue
+            at[s] = at[s].copy()
+            at[s][j] = fits[g].extra["beta_z"][j] + side * new
+    return {s: found.get(s) for s in searches}
+
+
+def likelihood_without(fit: Fit, left_out: Mapping[str, Sequence[int]], max_iter: int = MAX_ITER,
+                       tol: float = 1e-10) -> dict[str, float | None]:
+    """Highest log-likelihood of a logistic fit's model without each set of its terms, on the same rows.
+
+    Terms are counted as in ``fit.terms``. All searches share one scan for
+    each Newton step. None if a search does not end.
+    """
+    z, p = fit.extra["design"], len(fit.terms) - 1
+    names = dict(enumerate(left_out))
+    free = {i: [k for k in range(p + 1) if k not in left_out[name]] for i, name in names.items()}
+    beta = {i: np.where(np.isin(np.arange(p + 1), free[i]), fit.extra["beta_z"], 0.0) for i in names}
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    found: dict[str, float | None] = {}
+    for _ in range(max_iter * 2):
+        active = {i: b for i, b in beta.items() if names[i] not in found}
+        if not active:
+            break
+        for i, (ll, g, h, _) in _logit_sums(z, p, active, dict.fromkeys(active, fit.group)).items():
+            if i in best and ll < best[i][0] - 1e-9 * (abs(ll) + 1):
+                beta[i] = (beta[i] + best[i][1]) / 2.0
+                continue
+            if i in best and abs(ll - best[i][0]) < tol * (abs(ll) + 0.1):
+                found[names[i]] = ll
+                continue
+            best[i] = ll, beta[i]
+            step = _solve(h[np.ix_(free[i], free[i])], g[free[i]])
+            if step is None:
+                found[names[i]] = None
+                continue
+            beta[i] = beta[i].copy()
+            beta[i][free[i]] += step
+    return {name: found.get(name) for name in left_out}
+
+
 def wald_rows(fit: Fit) -> list[dict]:
     """Per term: estimate, SE, z and two-sided normal p (all None when the fit failed)."""
     rows = []

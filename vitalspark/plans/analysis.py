@@ -14,11 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.operators import compare, models, profile, smooth, survival
+from vitalspark.operators import compare, derive, factors, joins, models, profile, smooth, survival
 from vitalspark.plans import constants as K
-from vitalspark.plans.study import columns_of_kind, staged_study
+from vitalspark.plans.study import Study, columns_of_kind, staged_study
 from vitalspark.session import work_folder
-from vitalspark.sources.files import write_csv
+from vitalspark.sources.files import materialize, write_csv
 from vitalspark.sources.tables import FIRST_DAY_LABS, SOURCE_FLAGS
 
 MODEL_TERMS = [K.EXPOSURE_TERM, *K.COVARIATES]
@@ -356,6 +356,25 @@ def los_truncated_negbin(spark: SparkSession, base: str) -> DataFrame:
                                        "rate_ratio double, ci_low double, ci_high double, p_value double")
 
 
+CASE_MIX_NUMERIC = ["age", "sapsii", "sofa", "comorbidity_liver", "comorbidity_cancer"]
+
+
+def hospital_mortality_case_mix(spark: SparkSession, base: str) -> DataFrame:
+    """What goes with death in hospital over the first stays of all adults, each factor tested as a whole."""
+    s = Study(spark, base)
+    people = s.t.patients.select("subject_id", "gender")
+    types = s.t.admissions.select("hadm_id", "admission_type")
+    stays = (s.stays.where((F.col("age") >= K.MIN_AGE) & (F.col("icustay_seq") == 1))
+             .join(people, "subject_id", "left").join(types, "hadm_id", "left"))
+    stays = derive.recode_levels(stays, "admission_type", K.ADMISSION_GROUPS, out="admission_group")
+    stays = derive.replace_sentinel(stays, "age", K.MASKED_AGE_ABOVE, K.MASKED_AGE_VALUE)
+    rows = joins.assemble_features(stays.select("icustay_id", "age", *DEMOGRAPHIC_CATEGORICAL), [
+        s.outcomes.select("icustay_id", "death_hosp"), s.t.stay_scores.select("icustay_id", "sapsii", "sofa"),
+        s.comorbidities.select("icustay_id", "comorbidity_liver", "comorbidity_cancer")], "icustay_id")
+    stored = materialize(rows, work_folder(spark, "hospital_mortality_case_mix"))
+    return factors.factor_model(stored, "death_hosp", CASE_MIX_NUMERIC, DEMOGRAPHIC_CATEGORICAL)
+
+
 # -- survival -------------------------------------------------------------------------------
 
 def kaplan_meier_icu(spark: SparkSession, base: str) -> DataFrame:
