@@ -309,13 +309,27 @@ def test_csv_round_trip_and_snapshot_levels(spark, tmp_path):
     path = write_csv(df, str(tmp_path / "csv"), na="NA")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("arm", T.StringType()),
                            T.StructField("x", T.DoubleType())])
-    back = sorted(map(tuple, read_csv(spark, path, schema).collect()))
+    back = sorted(map(tuple, read_csv(spark, path, schema)[0].collect()))
     assert back == [(1, "normo", None), (2, "hyper", 1.5)]
     snap = snapshot(df, {"arm": ["normo", "hypo", "hyper"]}, str(tmp_path / "snap"))
     assert snapshot_levels(load_snapshot(spark, str(tmp_path / "snap"))) == {"arm": ["normo", "hypo", "hyper"]}
     assert snap.count() == 2
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # Made up: row names first, columns in another order, times as text, and one row with a broken number.
+    (tmp_path / "rows.csv").write_text('"","at","arm","id","a.b"\n"1",2150-01-02 03:04:05.678,normo, 7 ,x\n'
+                                       '"2",NA,"",8,NA\n"3",2150-01-02 00:00:00,hyper,n/a,y\n')
+    schema = spark.createDataFrame([], "id long, arm string, at timestamp_ntz, `a.b` string, later double").schema
+    rows, broken = files.read_csv(spark, str(tmp_path), schema)
+    assert rows.schema.simpleString() == schema.simpleString()
+    assert sorted(map(tuple, rows.collect())) == [
+        (7, "normo", dt.datetime(2150, 1, 2, 3, 4, 5, 678000), "x", None), (8, None, None, None, None)]
+    assert [(r["id"], r["arm"]) for r in broken.collect()] == [("n/a", "hyper")]
+    empty = files.write_csv(rows.limit(0), str(tmp_path / "none"))
+    assert files.read_csv(spark, empty, schema)[0].collect() == []
+
+
 def test_lab_ingest_resumes_without_duplicates(spark, sf0001, tmp_path):
     from vitalspark.sources.ingest import ingest_lab_results
     from vitalspark.sources.tables import table_path

@@ -16,7 +16,7 @@ from vitalspark.operators import reshape, temporal
 from vitalspark.plans import constants as K
 from vitalspark.plans.study import Study, eligibility_criteria, staged_study
 from vitalspark.session import shared_root, work_folder
-from vitalspark.sources.files import materialize, publish, snapshot, write_csv
+from vitalspark.sources.files import materialize, publish, read_csv, snapshot, write_csv
 from vitalspark.sources.tables import SOURCE_FLAGS, Tables
 
 
@@ -118,9 +118,7 @@ def shock_cohort_export(spark: SparkSession, base: str) -> DataFrame:
     out = work_folder(spark, "shock_cohort_export")
     write_csv(s.septic_cohort, f"{out}/cohort_sepsis_csv", na="")
     write_csv(s.shock_cohort, f"{out}/cohort_shock_csv", na="NA")
-    return spark.read.option("header", True).option("nullValue", "NA") \
-        .schema("icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz") \
-        .csv(f"{out}/cohort_shock_csv")
+    return read_csv(spark, f"{out}/cohort_shock_csv", s.shock_cohort.schema)[0]
 
 
 def source_label_template(spark: SparkSession, base: str) -> DataFrame:

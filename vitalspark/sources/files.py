@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV under a schema; ``NA`` is missing; a row-name column ``X`` is dropped."""
-    df = (spark.read.option("header", True).option("nullValue", "NA")
-          .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    if "X" in df.columns:
-        df = df.drop("X")
-    return df
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, na: str = "NA") -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV files under a schema: (rows, unreadable rows).
+
+    Columns are found by the names in the header, so their order and further
+    columns, such as the row names that some tools write first, don't matter;
+    a column that the files lack is NULL. Empty values and ``na`` are missing. A row with a value that its type can't hold goes to
+    the second table, as text with its column names.
+    """
+    text = spark.read.option("header", True).option("nullValue", na).csv(path)
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    found = {f.name: F.nullif(quoted(f.name), F.lit("")) if f.name in text.columns else F.lit(None).cast("string")
+             for f in schema.fields}
+    typed = {f.name: found[f.name].try_cast(f.dataType) for f in schema.fields}
+    broken = F.exists(F.array(F.lit(False), *[found[n].isNotNull() & typed[n].isNull() for n in found]), lambda x: x)
+    return text.where(~broken).select(*[value.alias(name) for name, value in typed.items()]), text.where(broken)
 
 
 def write_csv(df: DataFrame, path: str, na: str = "NA") -> str:
