@@ -70,6 +70,21 @@ def test_window_join_closed_ends(spark):
     assert sorted(r["charttime"] for r in out.collect()) == [at(-6), at(24)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_window_join_with_one_long_history(spark, how):
+    stays = [(1, k, at(40.0 * k)) for k in range(25)] + [(1, 3, at(120)), (2, 50, at(0)), (3, 51, None), (None, 52, at(1))]
+    readings = [(1, at(h / 3), h) for h in range(3000)] + [(2, at(30), -1), (2, at(-5), -2), (2, None, -3), (None, at(1), -4)]
+    spine = spark.createDataFrame(stays, "id long, stay int, intime timestamp_ntz")
+    events = spark.createDataFrame(readings, "id long, time timestamp_ntz, value int")
+    found = temporal.window_join(spine, events, "id", "intime", "time", 6, 24, how=how).collect()
+    expected = []
+    for i, stay, t in stays:
+        near = [(i, stay, t, at_, v) for j, at_, v in readings if i is not None and i == j and t and at_
+                and t - dt.timedelta(hours=6) <= at_ <= t + dt.timedelta(hours=24)]
+        expected += near or ([(i, stay, t, None, None)] if how == "left" else [])
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_panels_pair_with_every_stay_of_subject(spark):
     stays = spark.createDataFrame([(1, 10, T0, at(48)), (1, 11, at(100), at(148))],
                                   "subject_id long, icustay_id long, intime timestamp_ntz, outtime timestamp_ntz")

@@ -20,18 +20,29 @@ def window_join(spine: DataFrame, events: DataFrame, key: str | list[str], spine
                 how: str = "left") -> DataFrame:
     """Join events whose time lies in [t - before, t + after] of the spine row, ends closed.
 
-    The equality key stays outside the range condition, so Spark plans a hash
-    or sort-merge join on the key with the range as a residual filter.
+    Time is cut into spans as long as the window. An event lies in one span, a
+    window in two at most, and rows only meet within a span of their key, so a
+    key with a long history neither forms one large group nor compares all its
+    events with all its spine rows. ``how`` is "inner", or "left" to keep
+    spine rows without events.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    s, e = spine.alias("_s"), events.alias("_e")
-    cond = [F.col(f"_s.{k}") == F.col(f"_e.{k}") for k in keys]
-    t0 = F.col(f"_s.{spine_time}")
-    te = F.col(f"_e.{event_time}")
-    cond.append(te.between(plus_hours(t0, -before_hours), plus_hours(t0, after_hours)))
+    hours = max(before_hours + after_hours, 1.0)
+    span = lambda time: F.floor(hours_between(time, F.expr("timestamp_ntz '2000-01-01 00:00:00'")) / hours)
+    low, high = plus_hours(spine_time, -before_hours), plus_hours(spine_time, after_hours)
+    s = spine.withColumns({"_low": low, "_high": high}).withColumn(
+        "_span", F.explode(F.sequence(span("_low"), span("_high")))).alias("_s")
+    e = events.withColumn("_span", span(event_time)).alias("_e")
+    cond = [F.col(f"_s.{k}") == F.col(f"_e.{k}") for k in [*keys, "_span"]]
+    cond.append(F.col(f"_e.{event_time}").between(F.col("_s._low"), F.col("_s._high")))
     cols = [F.col(f"_s.{c}") for c in spine.columns] + \
            [F.col(f"_e.{c}") for c in events.columns if c not in keys and c not in spine.columns]
-    return s.join(e, cond, how).select(cols)
+    pairs = s.join(e, cond, "inner").select(cols)
+    if how == "inner":
+        return pairs
+    # Whether a spine row has events depends on its keys and time alone.
+    alone = spine.join(pairs.select(*keys, spine_time).distinct(), [*keys, spine_time], "left_anti")
+    return pairs.unionByName(alone.select(*spine.columns), allowMissingColumns=True)
 
 
 def window_join_any(spine: DataFrame, events: DataFrame, key: str, spine_time: str,
