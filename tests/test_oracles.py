@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
-from vitalspark.plans import diagnoses, labs, selection
+from vitalspark.plans import courses, diagnoses, labs, selection
 from vitalspark.plans.oracles import ORACLE_SQL
 
 JOBS = {
@@ -32,6 +32,9 @@ JOBS = {
     "corrected_lab_results": labs.corrected_lab_results,
     "first_day_labs": labs.first_day_labs,
     "vasopressor_periods": selection.vasopressor_periods,
+    "hourly_stay_grid": courses.hourly_stay_grid,
+    "stay_timeline": courses.stay_timeline,
+    "effective_antibiotic_delay": courses.effective_antibiotic_delay,
 }
 
 

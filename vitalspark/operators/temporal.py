@@ -62,6 +62,36 @@ def window_join_any(spine: DataFrame, events: DataFrame, key: str, spine_time: s
     return s.join(e, cond, how).select(cols)
 
 
+def join_by_day(spine: DataFrame, events: DataFrame, key: str, start: str, end: str, event_time: str) -> DataFrame:
+    """Pair spine rows with the events of their key from the day of ``start`` to the day of ``end``.
+
+    Whole days count, both included; narrow the pairs down for exact times.
+    Rows without an end, or with one on an earlier day, meet nothing. A spine
+    row is dealt out over its days and an event lies on one, so a key with a
+    long history spreads over many groups. Beside the key, the two sides must
+    have no column name in common.
+    """
+    first, last = F.to_date(start), F.to_date(end)
+    days = spine.where(last >= first).withColumn("_day", F.explode(F.sequence(first, last)))
+    return days.join(events.withColumn("_day", F.to_date(event_time)), [key, "_day"]).drop("_day")
+
+
+def number_in_order(rows: DataFrame, key: str, time: str, ties: list[str], out: str = "position") -> DataFrame:
+    """Number the rows of each key from 1 by time, then by the columns ``ties``.
+
+    Only the rows of one day are sorted together; the days before count as
+    totals. So a key may hold any number of rows. ``rows`` is read twice:
+    store it first if it is costly.
+    """
+    dated = rows.withColumn("_day", F.to_date(time))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = dated.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        key, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(key, "_day").orderBy(time, *ties))
+    return dated.withColumn("_within", within).join(before, [key, "_day"]).select(
+        *rows.columns, (F.col("_before") + F.col("_within")).alias(out))
+
+
 def first_observation(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Rows at each key's earliest time with a non-NULL value; ties at that time are all kept.
 

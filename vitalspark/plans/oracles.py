@@ -336,6 +336,83 @@ FROM spans s JOIN e ON e.icustay_id = s.icustay_id AND e.starttime >= s.starttim
   AND (s.following IS NULL OR e.starttime < s.following)
 GROUP BY s.icustay_id, s.period_num, s.starttime"""
 
+# For every hour the latest value of each gas is looked up by itself.
+_LATEST = ", ".join(
+    f"""(SELECT {c} FROM art a WHERE a.icustay_id = h.icustay_id AND {c} IS NOT NULL AND a.charttime >= h.intime - INTERVAL 6 HOUR
+      AND a.charttime < h.hour_start + INTERVAL 1 HOUR ORDER BY a.charttime DESC LIMIT 1) AS {c}"""
+    for c in ("po2", "pco2", "ph", "lactate"))
+HOURLY_STAY_GRID_SQL = f"""WITH {GAS_PANELS_CTE},
+h AS (
+  SELECT icustay_id, subject_id, intime, outtime, hour_start,
+    row_number() OVER (PARTITION BY icustay_id ORDER BY hour_start) - 1 AS hour,
+    hour_start + INTERVAL 1 HOUR >= outtime AS is_last
+  FROM (SELECT *, unnest(range(intime, outtime, INTERVAL 1 HOUR)) AS hour_start FROM icustays WHERE outtime IS NOT NULL)
+),
+running AS (
+  SELECT h.icustay_id, h.hour, max(CAST(therapy = 'ventilation' AS INTEGER)) AS ventilated,
+    max(CAST(therapy <> 'ventilation' AS INTEGER)) AS vasopressor,
+    max(rate) FILTER (therapy = 'norepinephrine' AND NOT isnan(rate)) AS rate
+  FROM h JOIN therapy_episodes e ON e.icustay_id = h.icustay_id AND e.starttime < h.hour_start + INTERVAL 1 HOUR
+    AND (e.endtime IS NULL OR e.endtime > h.hour_start)
+  GROUP BY h.icustay_id, h.hour
+)
+SELECT h.icustay_id, CAST(h.hour AS INTEGER) AS hour, h.hour_start,
+  g.po2, date_diff('microsecond', (SELECT max(charttime) FROM art a WHERE a.icustay_id = h.icustay_id AND a.po2 IS NOT NULL
+    AND a.charttime >= h.intime - INTERVAL 6 HOUR AND a.charttime < h.hour_start + INTERVAL 1 HOUR),
+    h.hour_start + INTERVAL 1 HOUR) / 3600000000.0 AS po2_age, g.pco2, g.ph, g.lactate,
+  coalesce(r.ventilated, 0) AS ventilated, coalesce(r.vasopressor, 0) AS vasopressor,
+  coalesce(r.rate, 0.0) AS norepinephrine_rate,
+  CAST(coalesce(h.is_last AND p.dod <= h.outtime, false) AS INTEGER) AS died
+FROM h JOIN (SELECT h.icustay_id, h.hour, {_LATEST} FROM h) g ON g.icustay_id = h.icustay_id AND g.hour = h.hour
+LEFT JOIN running r ON r.icustay_id = h.icustay_id AND r.hour = h.hour
+LEFT JOIN patients p ON p.subject_id = h.subject_id"""
+
+STAY_TIMELINE_SQL = f"""
+WITH labs AS ({CORRECTED_LAB_RESULTS_SQL}),
+events AS (
+  SELECT subject_id, charttime AS event_time, 0 AS date_only, 'lab' AS source, row_id AS record_id,
+    CAST(itemid AS VARCHAR) AS item, value FROM labs
+  UNION ALL SELECT subject_id, coalesce(charttime, chartdate), CAST(charttime IS NULL AS INTEGER), 'culture', row_id,
+    spec_type_desc, org_name FROM microbiologyevents
+  UNION ALL SELECT subject_id, startdate, 1, 'order', row_id, drug, route FROM prescriptions
+  UNION ALL SELECT subject_id, dod, 1, 'death', subject_id, NULL, NULL FROM patients WHERE dod IS NOT NULL
+),
+placed AS (
+  SELECT i.icustay_id, e.* EXCLUDE (subject_id) FROM icustays i JOIN events e ON e.subject_id = i.subject_id
+  WHERE CASE WHEN date_only = 1 THEN date_trunc('day', event_time) >= date_trunc('day', intime)
+      AND (outtime IS NULL OR date_trunc('day', event_time) <= date_trunc('day', outtime))
+    ELSE event_time >= intime AND (outtime IS NULL OR event_time <= outtime) END
+  UNION ALL SELECT icustay_id, starttime, 0, 'therapy_start', episode_id, therapy, NULL
+  FROM therapy_episodes SEMI JOIN icustays USING (icustay_id)
+  UNION ALL SELECT icustay_id, endtime, 0, 'therapy_end', episode_id, therapy, NULL
+  FROM therapy_episodes SEMI JOIN icustays USING (icustay_id) WHERE endtime IS NOT NULL
+)
+SELECT icustay_id, row_number() OVER (PARTITION BY icustay_id ORDER BY event_time, source, record_id) AS position,
+  event_time, date_only, source, record_id, item, value FROM placed"""
+
+EFFECTIVE_ANTIBIOTIC_DELAY_SQL = f"""
+WITH isolates AS (
+  SELECT DISTINCT hadm_id, chartdate, spec_type_desc, org_name FROM microbiologyevents WHERE org_name <> ''
+),
+verdicts AS (
+  SELECT hadm_id, chartdate, spec_type_desc, org_name, ab_name FROM microbiologyevents
+  WHERE org_name <> '' AND ab_name IS NOT NULL GROUP BY ALL
+  HAVING bool_or(interpretation = 'S') AND NOT coalesce(bool_or(interpretation IN ('R', 'I')), false)
+),
+hits AS (
+  SELECT v.* EXCLUDE (ab_name), min(p.startdate) AS effective_date
+  FROM verdicts v JOIN prescriptions p ON p.hadm_id = v.hadm_id
+  WHERE p.drug_type IN ({_TYPES}) AND p.route IN ({_ROUTES}) AND (p.enddate IS NULL OR p.enddate >= v.chartdate)
+    AND trim(split_part(v.ab_name, '/', 1), ' ') <> ''
+    AND contains(lower(p.drug), lower(trim(split_part(v.ab_name, '/', 1), ' ')))
+  GROUP BY ALL
+)
+SELECT i.*, (SELECT count(*) FROM verdicts v WHERE v.hadm_id = i.hadm_id AND v.chartdate = i.chartdate
+    AND v.spec_type_desc = i.spec_type_desc AND v.org_name = i.org_name) AS n_susceptible,
+  h.effective_date, CAST(greatest(date_diff('day', i.chartdate, h.effective_date), 0)
+    + CASE WHEN h.effective_date IS NULL THEN NULL ELSE 0 END AS INTEGER) AS delay_days
+FROM isolates i LEFT JOIN hits h USING (hadm_id, chartdate, spec_type_desc, org_name)"""
+
 ORACLE_SQL: dict[str, str] = {
     "arterial_gas_panels": ARTERIAL_GAS_PANELS_SQL,
     "bounded_gas_panels": BOUNDED_GAS_PANELS_SQL,
@@ -359,4 +436,7 @@ ORACLE_SQL: dict[str, str] = {
     "corrected_lab_results": CORRECTED_LAB_RESULTS_SQL,
     "first_day_labs": FIRST_DAY_LABS_SQL,
     "vasopressor_periods": VASOPRESSOR_PERIODS_SQL,
+    "hourly_stay_grid": HOURLY_STAY_GRID_SQL,
+    "stay_timeline": STAY_TIMELINE_SQL,
+    "effective_antibiotic_delay": EFFECTIVE_ANTIBIOTIC_DELAY_SQL,
 }
