@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.operators import compare, derive, factors, joins, models, profile, smooth, survival
+from vitalspark.operators import compare, derive, factors, impute, joins, models, profile, smooth, survival
 from vitalspark.plans import constants as K
 from vitalspark.plans.study import Study, columns_of_kind, staged_study
 from vitalspark.session import work_folder
@@ -293,6 +293,54 @@ def weighted_exposure_effect(spark: SparkSession, base: str) -> DataFrame:
                                      "ess_treated": "ess_hyper", "ess_control": "ess_normo"})
 
 
+IMPUTED_COPIES = 20
+SKEWED_COVARIATES = ["lactate_max_firstday", "bilirubin_max", "creatinine_max"]
+SEVERITY = ["age", "sapsii"]  # known of nearly every stay, and telling about its missing results
+
+
+def imputed_effects(frame: DataFrame, outcomes: list[str], exposure: str, covariates: list[str],
+                    helpers: list[str] = (), skewed: list[str] = (), key: str = "icustay_id") -> DataFrame:
+    """Adjusted odds ratio of the exposure on each outcome, with missing covariates imputed several times.
+
+    One row per outcome: the pooled odds ratio with 95% limits and p, the
+    share of its variance that is due to missing values, and beside it the
+    odds ratio from complete rows alone. Rows without an outcome or the
+    exposure take no part. ``helpers`` only help to impute. An estimate is
+    NULL if any of its models has no unique finite maximum.
+    """
+    terms = [exposure, *covariates]
+    rows = derive.complete_cases(frame, [*outcomes, exposure]).select(key, *outcomes, *terms, *helpers)
+    copies = impute.impute(rows, key, [*outcomes, *terms, *helpers], IMPUTED_COPIES, skewed)
+    models_of = lambda df: models.long_design(
+        df, [(o, F.col(o), [F.col(t) for t in terms]) for o in outcomes], extra=["copy"]).select(
+        F.concat_ws(":", "_g", "copy").alias("_g"), "_y", *[f"x{i}" for i in range(len(terms))])
+    fits = models.fit_logistic(materialize(
+        models_of(copies).unionByName(models_of(rows.withColumn("copy", F.lit(0)))),
+        work_folder(frame.sparkSession, "imputed_effects")), terms)
+    none = models.Fit("", terms)
+    if fits:
+        next(iter(fits.values())).extra["design"].unpersist()
+    out = []
+    for o in outcomes:
+        complete, *completed = [fits.get(f"{o}:{c}", none) for c in range(IMPUTED_COPIES + 1)]
+        pooled = {}
+        if all(f.ok for f in completed):
+            pooled = impute.pool([f.beta[1] for f in completed], [f.se()[1] for f in completed],
+                                 completed[0].n - len(terms) - 1)
+        out.append((o, *[_exp(pooled.get(v)) for v in ("estimate", "ci_low", "ci_high")], pooled.get("p_value"),
+                    pooled.get("missing_share"), completed[0].n, complete.n,
+                    _exp(float(complete.beta[1])) if complete.ok else None))
+    return frame.sparkSession.createDataFrame(
+        out, "outcome string, odds_ratio double, ci_low double, ci_high double, p_value double, missing_share double, "
+             "n_stays bigint, n_complete bigint, complete_odds_ratio double")
+
+
+def imputed_mortality_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Adjusted effect of hyperoxia on each mortality outcome that keeps the stays with missing covariates."""
+    return imputed_effects(analysis_frame(spark, base), K.MORTALITY_OUTCOMES, K.EXPOSURE_TERM, K.COVARIATES,
+                           SEVERITY, SKEWED_COVARIATES)
+
+
 UNIVARIATE_PREDICTORS = ["death_icu", "death_hosp", "death_thirtydays", "los_icu", "los_hospital"]
 
 
