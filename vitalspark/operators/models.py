@@ -98,14 +98,10 @@ def _scales(design: DataFrame, p: int) -> dict[str, tuple[int, np.ndarray, np.nd
 
 def _standardize(design: DataFrame, p: int, scales: dict) -> DataFrame:
     """z = (x - mean) / sd per model, a constant column kept as 0."""
-    cols = [F.col("_g"), F.col("_y")]
-    for i in range(p):
-        expr = None
-        for g, (_, m, s, _) in scales.items():
-            sd = s[i] if s[i] > 0 else 1.0
-            z = (F.col(f"x{i}") - F.lit(float(m[i]))) / F.lit(float(sd))
-            expr = F.when(F.col("_g") == g, z) if expr is None else expr.when(F.col("_g") == g, z)
-        cols.append((expr if expr is not None else F.lit(0.0)).alias(f"z{i}"))
+    numbers = {g: [*m.tolist(), *np.where(s > 0, s, 1.0).tolist()] for g, (_, m, s, _) in scales.items()}
+    table = F.create_map(*[F.lit(v) for entry in numbers.items() for v in entry]).cast("map<string,array<double>>")
+    own = table[F.col("_g")]  # a lookup stays short for any number of models
+    cols = [F.col("_g"), F.col("_y"), *[((F.col(f"x{i}") - own[i]) / own[p + i]).alias(f"z{i}") for i in range(p)]]
     rest = [c for c in design.columns if c not in {"_g", "_y", *[f"x{i}" for i in range(p)]}]
     return design.select(*cols, *rest)
 
