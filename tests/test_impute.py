@@ -85,3 +85,10 @@ def test_effect_with_missing_covariates(spark):
     assert row["n_stays"] == n and row["n_complete"] == int((~np.isnan(shown)).sum())
     assert math.log(row["odds_ratio"]) == pytest.approx(0.7, abs=0.2)
     assert row["ci_low"] < math.exp(0.7) < row["ci_high"] and 0 < row["missing_share"] < 0.6
+
+
+def test_rows_that_stay_incomplete_give_no_pooled_effect(spark):
+    i = np.arange(200)
+    df = _frame(spark, {"id": i, "died": (i % 3 == 0) * 1.0, "treated": i % 2 * 1.0, "severity": np.full(200, np.nan)})
+    row = imputed_effects(df, ["died"], "treated", ["severity"], key="id").first()
+    assert (row["odds_ratio"], row["n_stays"], row["n_complete"]) == (None, 200, 0)

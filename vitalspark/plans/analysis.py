@@ -306,7 +306,8 @@ def imputed_effects(frame: DataFrame, outcomes: list[str], exposure: str, covari
     share of its variance that is due to missing values, and beside it the
     odds ratio from complete rows alone. Rows without an outcome or the
     exposure take no part. ``helpers`` only help to impute. An estimate is
-    NULL if any of its models has no unique finite maximum.
+    NULL if any of its models has no unique finite maximum, or if there are
+    too few rows to impute from, so that some stay incomplete.
     """
     terms = [exposure, *covariates]
     rows = derive.complete_cases(frame, [*outcomes, exposure]).select(key, *outcomes, *terms, *helpers)
@@ -317,18 +318,18 @@ def imputed_effects(frame: DataFrame, outcomes: list[str], exposure: str, covari
     fits = models.fit_logistic(materialize(
         models_of(copies).unionByName(models_of(rows.withColumn("copy", F.lit(0)))),
         work_folder(frame.sparkSession, "imputed_effects")), terms)
-    none = models.Fit("", terms)
+    none, n_rows = models.Fit("", terms), rows.count()
     if fits:
         next(iter(fits.values())).extra["design"].unpersist()
     out = []
     for o in outcomes:
         complete, *completed = [fits.get(f"{o}:{c}", none) for c in range(IMPUTED_COPIES + 1)]
         pooled = {}
-        if all(f.ok for f in completed):
+        if all(f.ok and f.n == n_rows for f in completed):
             pooled = impute.pool([f.beta[1] for f in completed], [f.se()[1] for f in completed],
-                                 completed[0].n - len(terms) - 1)
+                                 n_rows - len(terms) - 1)
         out.append((o, *[_exp(pooled.get(v)) for v in ("estimate", "ci_low", "ci_high")], pooled.get("p_value"),
-                    pooled.get("missing_share"), completed[0].n, complete.n,
+                    pooled.get("missing_share"), n_rows, complete.n,
                     _exp(float(complete.beta[1])) if complete.ok else None))
     return frame.sparkSession.createDataFrame(
         out, "outcome string, odds_ratio double, ci_low double, ci_high double, p_value double, missing_share double, "
