@@ -47,6 +47,22 @@ def test_hourly_states(spark):
     assert [r[8:] for r in got] == [(1, 0, 0.0, 0), (0, 0, 0.0, 0), (0, 1, 0.2, 0), (0, 1, 0.2, 1)]
 
 
+def test_hours_are_filled_in_after_ordering_the_changes(spark):
+    stays = table(spark, "icustays", dict(icustay_id=7, subject_id=1, intime=T0, outtime=at(5000)))
+    episodes = table(spark, "therapy_episodes",
+                     dict(icustay_id=7, therapy="dopamine", starttime=at(10), endtime=at(20)),
+                     dict(icustay_id=7, therapy="vasopressin", starttime=at(15.5), endtime=at(4000)),
+                     dict(icustay_id=7, therapy="ventilation", starttime=at(4999)))
+    hours = courses.hourly_states(stays, table(spark, "labevents", *sample(100, po2=80)), episodes, table(spark, "patients"))
+    plan = hours._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence(hour") < plan.index("Window")  # nearer to the result
+    rows = hours.orderBy("hour").collect()
+    assert [r["hour"] for r in rows] == list(range(5000))
+    assert [r["hour"] for r in rows if r["vasopressor"]] == list(range(10, 4000))
+    assert [r["hour"] for r in rows if r["ventilated"]] == [4999]
+    assert [r["hour"] for r in rows if r["po2"] is None] == list(range(100))
+
+
 def test_numbers_run_on_over_days(spark):
     rows = [(k, at(random.Random(i).randrange(200)), i) for i in range(300) for k in (1, 2)]
     df = spark.createDataFrame(rows, "k long, t timestamp_ntz, i long")

@@ -3,6 +3,8 @@ effective antibiotics, and the hazard of death at the current oxygen level."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +23,20 @@ def _later(time: str, hours: str) -> Column:
     return F.col(time) + F.make_dt_interval(F.lit(0), F.col(hours))
 
 
-def hourly_states(stays: DataFrame, labevents: DataFrame, episodes: DataFrame, patients: DataFrame) -> DataFrame:
+def hourly_states(stays: DataFrame, labevents: DataFrame, episodes: DataFrame, patients: DataFrame,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """One row per stay and hour from admission until discharge: latest gases, running therapies, death.
 
     A gas value stands until the next one of its kind; samples from six hours
-    before admission count. Gases and therapies are dealt out to the hours
-    that they first appear in, so each stay is shuffled once and a window
-    only ever holds the hours of one stay. Stays without an end have no rows.
+    before admission count. Only the hours in which a stay's state changes are
+    shuffled and ordered; each is repeated until the next change at the very
+    end, so memory follows the recorded events, not the length of the stays.
+    ``keep`` names columns of ``stays`` that every hour carries along. Stays
+    without an end have no rows.
     """
     spine = stays.where(F.col("outtime") > F.col("intime")).select(
         "icustay_id", "subject_id", "intime", "outtime",
-        F.ceil(hours_between("outtime", "intime")).cast("int").alias("n_hours"))
-    hours = spine.select("icustay_id", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1)).alias("hour"))
+        F.ceil(hours_between("outtime", "intime")).cast("int").alias("n_hours"), *keep)
 
     arterial = core_panels(labevents).where(F.col("specimen") == K.ARTERIAL_SPECIMEN).drop("specimen")
     opened = spine.select("icustay_id", "subject_id", "intime", "n_hours",
@@ -46,27 +50,39 @@ def hourly_states(stays: DataFrame, labevents: DataFrame, episodes: DataFrame, p
     first = F.greatest(F.floor(hours_between("starttime", "intime")), F.lit(0))
     last = F.least(F.ceil(hours_between("endtime", "intime")), F.col("n_hours")) - 1  # least skips a missing end
     running = (episodes.join(spine.select("icustay_id", "intime", "n_hours"), "icustay_id")
-               .withColumns({"first": first.cast("int"), "last": last.cast("int")}).where("first <= last")
-               .select("icustay_id", F.explode(F.sequence("first", "last")).alias("hour"), "therapy",
-                       F.when(F.col("therapy") == "norepinephrine", nan_to_null("rate")).alias("rate")))
-
-    facts = (hours.unionByName(gases, allowMissingColumns=True).unionByName(running, allowMissingColumns=True)
-             .repartition("icustay_id"))
+               .withColumns({"first": first.cast("int"), "last": last.cast("int")}).where("first <= last"))
+    # A therapy counts from its first hour on and no longer after its last; a rate is known hour by hour.
+    switched = running.select("icustay_id", "n_hours", "therapy", F.explode(F.array(
+        F.struct(F.col("first").alias("hour"), F.lit(1).alias("step")),
+        F.struct((F.col("last") + 1).alias("hour"), F.lit(-1).alias("step")))).alias("at")).where("at.hour < n_hours").select(
+        "icustay_id", "at.hour", F.when(F.col("therapy") == "ventilation", F.col("at.step")).alias("ventilations"),
+        F.when(F.col("therapy") != "ventilation", F.col("at.step")).alias("vasopressors"))
+    rates = running.where((F.col("therapy") == "norepinephrine") & nan_to_null("rate").isNotNull()).select(
+        "icustay_id", F.explode(F.sequence("first", "last")).alias("hour"), "rate")
+
+    changes = spine.select("icustay_id", F.lit(0).alias("hour"))
+    for facts in (gases, switched, rates):
+        changes = changes.unionByName(facts, allowMissingColumns=True)
     measured = {c: F.when(F.col(c).isNotNull(), F.col("charttime")) for c in CORE_COLUMNS}
-    per_hour = facts.groupBy("icustay_id", "hour").agg(
+    per_change = changes.repartition("icustay_id").groupBy("icustay_id", "hour").agg(
         *[F.max_by(c, time).alias(c) for c, time in measured.items()], F.max(measured["po2"]).alias("po2_time"),
-        F.max(flag(F.col("therapy") == "ventilation")).alias("ventilated"),
-        F.max(flag(F.col("therapy") != "ventilation")).alias("vasopressor"),
+        F.sum("ventilations").alias("ventilations"), F.sum("vasopressors").alias("vasopressors"),
         F.coalesce(F.max("rate"), F.lit(0.0)).alias("norepinephrine_rate"))
-    so_far = Window.partitionBy("icustay_id").orderBy("hour")
-    state = per_hour.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in [*CORE_COLUMNS, "po2_time"]})
+    by_hour = Window.partitionBy("icustay_id").orderBy("hour")
+    state = per_change.select(
+        "icustay_id", "hour", F.lead("hour").over(by_hour).alias("next"), "norepinephrine_rate",
+        *[F.last(c, ignorenulls=True).over(by_hour).alias(c) for c in [*CORE_COLUMNS, "po2_time"]],
+        flag(F.sum("ventilations").over(by_hour) > 0).alias("ventilated"),
+        flag(F.sum("vasopressors").over(by_hour) > 0).alias("vasopressor"))
 
     ends = spine.join(patients.select("subject_id", "dod"), "subject_id", "left").select(
-        "icustay_id", "intime", F.when(F.col("dod") <= F.col("outtime"), F.col("n_hours") - 1).alias("last_hour"))
-    return state.join(ends, "icustay_id").withColumn("hour_start", _later("intime", "hour")).select(
+        "icustay_id", "intime", "n_hours", F.when(F.col("dod") <= F.col("outtime"), F.col("n_hours") - 1).alias("last_hour"), *keep)
+    until = F.coalesce("next", "n_hours") - 1
+    hours = state.join(ends, "icustay_id").withColumn("hour", F.explode(F.sequence(F.col("hour"), until)))
+    return hours.withColumn("hour_start", _later("intime", "hour")).select(
         "icustay_id", "hour", "hour_start", "po2",
         hours_between(plus_hours("hour_start", 1), "po2_time").alias("po2_age"), "pco2", "ph", "lactate",
-        "ventilated", "vasopressor", "norepinephrine_rate", flag(F.col("hour") == F.col("last_hour")).alias("died"))
+        "ventilated", "vasopressor", "norepinephrine_rate", flag(F.col("hour") == F.col("last_hour")).alias("died"), *keep)
 
 
 def hourly_stay_grid(spark: SparkSession, base: str) -> DataFrame:
