@@ -124,10 +124,10 @@ def hazard_model(hours: DataFrame) -> DataFrame:
 def hourly_po2_hazard(spark: SparkSession, base: str) -> DataFrame:
     """Whether the current oxygen level goes with death in the unit, over every hour of all adult stays."""
     t = Tables(spark, base)
-    adults = t.icustays.where(F.col("age") >= K.MIN_AGE)
-    known = derive.replace_sentinel(adults.select("icustay_id", "age"), "age", K.MASKED_AGE_ABOVE, K.MASKED_AGE_VALUE)
-    hours = hourly_states(adults, t.labevents, t.therapy_episodes, t.patients)
-    return hazard_model(hours.join(known, "icustay_id").join(t.stay_scores.select("icustay_id", "sofa"), "icustay_id"))
+    adults = derive.replace_sentinel(t.icustays.where(F.col("age") >= K.MIN_AGE), "age", K.MASKED_AGE_ABOVE, K.MASKED_AGE_VALUE)
+    # Age and score join the stays, which are few, and not their hours.
+    scored = adults.join(t.stay_scores.select("icustay_id", "sofa"), "icustay_id")
+    return hazard_model(hourly_states(scored, t.labevents, t.therapy_episodes, t.patients, keep=["age", "sofa"]))
 
 
 def subject_events(t: Tables) -> DataFrame:
