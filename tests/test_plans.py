@@ -47,3 +47,13 @@ def test_every_stay_has_one_feature_row(study):
     features = study.stay_features
     assert len(set(features.columns)) == len(features.columns)
     assert features.count() == features.select("icustay_id").distinct().count() == study.stays.count()
+
+
+def test_flag_table_copies_no_table_of_stays(spark, tmp_path):
+    from vitalspark.sources.tables import SCHEMAS
+    from vitalspark.streaming.flag_table import flags_for
+
+    for name in ("icustays", "stay_scores", "therapy_episodes", "labevents", "microbiologyevents", "prescriptions"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = flags_for(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

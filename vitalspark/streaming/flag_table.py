@@ -50,10 +50,14 @@ def input_fingerprints(t: Tables) -> DataFrame:
     return out.select("icustay_id", "subject_id", "hadm_id", fp.alias("fingerprint"))
 
 
-class _Restricted(Tables):
-    """The tables of a folder cut to the inputs of some stays."""
+class _Shuffled(Tables):
+    """The tables of a folder, whole or cut to the inputs of some stays.
 
-    def __init__(self, spark: SparkSession, base: str, stays: DataFrame):
+    All of them grow with the number of stays. So their joins shuffle both
+    sides, and none is collected on the driver to be copied to every executor.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, stays: DataFrame | None = None):
         super().__init__(spark, base)
         self._stays = stays
 
@@ -64,18 +68,19 @@ class _Restricted(Tables):
         keys = {"icustays": "icustay_id", "stay_scores": "icustay_id", "therapy_episodes": "icustay_id",
                 "prescriptions": "icustay_id", "microbiologyevents": "hadm_id", "labevents": "subject_id"}
         key = keys.get(name)
-        if key is None:
-            return df
-        return df.join(self._stays.select(key).distinct(), key, "left_semi")
+        if key is not None and self._stays is not None:
+            df = df.join(self._stays.select(key).distinct().hint("merge"), key, "left_semi")
+        return df.hint("merge")
 
 
 def flags_for(spark: SparkSession, base: str, stays: DataFrame | None = None) -> DataFrame:
-    """Cohort flags with input fingerprints, for all stays or only ``stays``."""
+    """Cohort flags with input fingerprints, for all stays or only ``stays``, which have theirs already."""
     s = Study(spark, base)
-    if stays is not None:
-        s.t = _Restricted(spark, base, stays)
-    fps = input_fingerprints(s.t).select("icustay_id", "fingerprint")
-    return s.cohort_flags.join(fps, "icustay_id", "inner")
+    s.t = _Shuffled(spark, base, stays)
+    for name in ("infection", "gas_extremes", "vasopressors"):
+        setattr(s, name, getattr(s, name).hint("merge"))
+    fps = input_fingerprints(s.t) if stays is None else stays
+    return s.cohort_flags.join(fps.select("icustay_id", "fingerprint").hint("merge"), "icustay_id", "inner")
 
 
 def build_flag_table(spark: SparkSession, base: str, path: str) -> DataFrame:
@@ -89,12 +94,12 @@ def refresh_flag_table(spark: SparkSession, base: str, path: str) -> dict:
     if not table_exists(spark, path):
         build_flag_table(spark, base, path)
         return {"recomputed": -1, "removed": 0}
-    now = input_fingerprints(Tables(spark, base))
+    now = input_fingerprints(_Shuffled(spark, base))
     stored = read_table(spark, path).select("icustay_id", F.col("fingerprint").alias("_stored"))
-    cmp = now.join(stored, "icustay_id", "left")
+    cmp = now.join(stored.hint("merge"), "icustay_id", "left")
     changed = cmp.where(F.col("_stored").isNull() | (F.col("_stored") != F.col("fingerprint"))) \
-        .select("icustay_id", "subject_id", "hadm_id").persist()
-    removed = stored.join(now.select("icustay_id"), "icustay_id", "left_anti").select("icustay_id").persist()
+        .select("icustay_id", "subject_id", "hadm_id", "fingerprint").persist()
+    removed = stored.join(now.select("icustay_id").hint("merge"), "icustay_id", "left_anti").select("icustay_id").persist()
     n_changed, n_removed = changed.count(), removed.count()
     if n_changed or n_removed:
         fresh = flags_for(spark, base, changed) if n_changed else None
