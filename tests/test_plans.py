@@ -57,3 +57,13 @@ def test_flag_table_copies_no_table_of_stays(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     plan = flags_for(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_core_values_come_from_stored_panels(spark, sf0001, tmp_path):
+    from vitalspark.plans.study import Study
+
+    stored, direct = Study(spark, sf0001, str(tmp_path)), Study(spark, sf0001).core_gas_panels
+    stored.store_panels()
+    assert all("/arterial_gas_panels/" in f for f in stored.arterial_gas_panels.inputFiles())
+    assert stored.core_gas_panels.columns == direct.columns
+    assert sorted(map(repr, stored.core_gas_panels.collect())) == sorted(map(repr, direct.collect())) != []

@@ -23,8 +23,12 @@ TABLES = [
 
 
 def _write_stages(s: Study) -> None:
-    """Stage tables, cohort files and both analysis frames, beside the stages that ``s`` keeps itself."""
-    for name in ("arterial_gas_panels", "stay_features", "sepsis_gas_panels", "septic_cohort"):
+    """Stage tables, cohort files and both analysis frames, beside the stages that ``s`` keeps itself.
+
+    The lab results are pivoted once: all later steps read the stored panels.
+    """
+    s.store_panels()
+    for name in ("stay_features", "sepsis_gas_panels", "septic_cohort"):
         materialize(getattr(s, name), f"{s.stage_root}/{name}")
     write_csv(s.septic_cohort, f"{s.stage_root}/cohort_sepsis_csv", na="")
     write_csv(s.shock_cohort, f"{s.stage_root}/cohort_shock_csv")

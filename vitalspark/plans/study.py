@@ -217,6 +217,12 @@ class Study:
         """The arterial panels with the core values only; all later steps start from them."""
         return self._stage(arterial_panels(core_panels(self.t.labevents), self.stays), "core_gas_panels")
 
+    def store_panels(self) -> None:
+        """Write the wide arterial panels as a stage and take the core values from there, not from a second pivot."""
+        self.arterial_gas_panels = self._stage(self.arterial_gas_panels, "arterial_gas_panels")
+        self.core_gas_panels = self._stage(self.arterial_gas_panels.select(
+            "subject_id", "icustay_id", "charttime", "specimen", *CORE_COLUMNS), "core_gas_panels")
+
     @cached_property
     def bounded_gas_panels(self) -> DataFrame:
         return arterial_panels(self.panels, self.stays, bounded=True)
