@@ -400,6 +400,26 @@ def test_deleted_key_that_returns_takes_its_new_value(spark, tmp_path):
     assert read_table(spark, path).count() == 1
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Let tasks read some 32 KB each."""
+    sizes = [f"spark.sql.adaptive.{x}" for x in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    for size in sizes:
+        spark.conf.set(size, "32k")
+    yield
+    for size in sizes:
+        spark.conf.unset(size)
+
+
+def test_large_bucket_is_rewritten_by_several_tasks(spark, small_tasks, tmp_path):
+    path = f"file://{tmp_path}/keyed"
+    rows = spark.range(40_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
+    create_table(rows.where("k < 10"), path, ["k"], buckets=1)
+    upsert(spark, path, rows, ["k"], buckets=1)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert sorted(read_table(spark, path).collect()) == sorted(rows.collect())
+
+
 def test_numeric_variable_without_values_in_a_stratum_shows_zero(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "arm string, x double")
     rows = {r.stratum: r for r in compare.table_one(df, "arm", ["a", "b"], numeric=["x"]).collect()}

@@ -105,7 +105,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
         merged = merged.join(gone, on=keys, how="left").withColumn(
             DELETED, F.col(DELETED) | F.coalesce(F.col("_gone"), F.lit(False))).drop("_gone")
     staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    # Large buckets are written by several tasks each.
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.select(*updates.columns, DELETED, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
