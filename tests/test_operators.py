@@ -420,6 +420,14 @@ def test_large_bucket_is_rewritten_by_several_tasks(spark, small_tasks, tmp_path
     assert sorted(read_table(spark, path).collect()) == sorted(rows.collect())
 
 
+def test_large_bucket_is_first_written_by_several_tasks(spark, small_tasks, tmp_path):
+    path = f"file://{tmp_path}/keyed"
+    rows = spark.range(40_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
+    create_table(rows, path, ["k"], buckets=1)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert sorted(read_table(spark, path).collect()) == sorted(rows.collect())
+
+
 def test_numeric_variable_without_values_in_a_stratum_shows_zero(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "arm string, x double")
     rows = {r.stratum: r for r in compare.table_one(df, "arm", ["a", "b"], numeric=["x"]).collect()}

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def create_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a keyed table from scratch, replacing any earlier one."""
     (df.withColumn(DELETED, F.lit(False)).withColumn(BUCKET, bucket_of(keys, buckets))
-     .repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(BUCKET).parquet(path))
 
 
